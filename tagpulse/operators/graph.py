@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.keys import seed_key
-from tagpulse.operators.posts import is_valid_answer, valid_questions
+from tagpulse.operators.posts import valid_answers, valid_questions
 from tagpulse.operators.ranking import balanced_self_pairs, split_group_rank
 
 DEFAULT_SAMPLE_SIZE = 2000
@@ -26,13 +26,13 @@ APPROX_RSD = 0.02
 def _answer_pairs(posts: DataFrame) -> DataFrame:
     """``(user_id, tag_key)`` for each answer with a known writer to a valid question (not distinct)."""
     q = valid_questions(posts).select("question_id", "tag_key")
-    a = posts.where(is_valid_answer() & F.col("user_id").isNotNull()).select("parent_id", "user_id")
+    a = valid_answers(posts).where(F.col("user_id").isNotNull()).select("parent_id", "user_id")
     return a.join(q, a.parent_id == q.question_id).select("user_id", "tag_key")
 
 
 def answerer_memberships(posts: DataFrame) -> DataFrame:
     q = valid_questions(posts).select("question_id", "tag_key")
-    a = posts.where(is_valid_answer() & F.col("user_id").isNotNull()).select("parent_id", "user_id").distinct()
+    a = valid_answers(posts).where(F.col("user_id").isNotNull()).select("parent_id", "user_id").distinct()
     return a.join(q, a.parent_id == q.question_id).select("user_id", "tag_key").distinct()
 
 

@@ -47,10 +47,14 @@ def earliest_copy(rows: DataFrame, key: str, order: str, columns: list[str]) ->
     )
 
 
+def dedupe_posts(posts: DataFrame) -> DataFrame:
+    """One row per ``post_id``: the copy with the earliest ``batch_end``, which decides validity."""
+    return earliest_copy(posts, "post_id", "batch_end", ["post_type", "parent_id", "created_at", "tags", "user_id"])
+
+
 def valid_questions(posts: DataFrame) -> DataFrame:
     """``question_id, tag_key, asked_at, tags, user_id, first_batch``: one row per valid question."""
-    q = posts.where(is_valid_question()).select("post_id", "created_at", "tags", "user_id", "batch_end")
-    q = earliest_copy(q, "post_id", "batch_end", ["created_at", "tags", "user_id"])
+    q = dedupe_posts(posts).where(is_valid_question())
     return q.select(
         F.col("post_id").alias("question_id"),
         tag_key("tags").alias("tag_key"),
@@ -61,25 +65,9 @@ def valid_questions(posts: DataFrame) -> DataFrame:
     )
 
 
-def answer_deliveries(posts: DataFrame) -> DataFrame:
-    """``answer_id, parent_id, answered_at, user_id, batch_end``: each valid answer once per batch it arrived in."""
-    return (
-        posts.where(is_valid_answer())
-        .select(
-            F.col("post_id").alias("answer_id"),
-            "parent_id",
-            F.col("created_at").alias("answered_at"),
-            "user_id",
-            "batch_end",
-        )
-        .dropDuplicates(["answer_id", "batch_end"])
-    )
-
-
 def valid_answers(posts: DataFrame) -> DataFrame:
     """``answer_id, parent_id, answered_at, user_id, first_batch``: one row per valid answer."""
-    a = posts.where(is_valid_answer()).select("post_id", "parent_id", "created_at", "user_id", "batch_end")
-    a = earliest_copy(a, "post_id", "batch_end", ["parent_id", "created_at", "user_id"])
+    a = dedupe_posts(posts).where(is_valid_answer())
     return a.select(
         F.col("post_id").alias("answer_id"),
         "parent_id",
@@ -87,3 +75,9 @@ def valid_answers(posts: DataFrame) -> DataFrame:
         "user_id",
         F.col("batch_end").alias("first_batch"),
     )
+
+
+def answer_deliveries(posts: DataFrame) -> DataFrame:
+    """``answer_id, parent_id, answered_at, user_id, batch_end``: each valid answer once per batch it arrived in."""
+    arrivals = posts.select(F.col("post_id").alias("answer_id"), "batch_end").distinct()
+    return valid_answers(posts).drop("first_batch").join(arrivals, "answer_id")

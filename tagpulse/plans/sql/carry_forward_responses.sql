@@ -7,9 +7,13 @@ q AS (  -- valid questions
          created_at AS asked_at, tags, user_id, batch_end AS first_batch
   FROM dq WHERE post_type = 0 AND created_at IS NOT NULL AND tags IS NOT NULL
 ),
-d AS (  -- valid answers, once per batch they arrive in
-  SELECT DISTINCT post_id AS answer_id, parent_id, created_at AS answered_at, batch_end
-  FROM posts WHERE post_type = 1 AND created_at IS NOT NULL AND parent_id IS NOT NULL
+a AS (  -- valid answers
+  SELECT post_id AS answer_id, parent_id, created_at AS answered_at, user_id
+  FROM dq WHERE post_type = 1 AND created_at IS NOT NULL AND parent_id IS NOT NULL
+),
+d AS (  -- valid answers (judged by their earliest copy), once per batch they arrive in
+  SELECT DISTINCT a.answer_id, a.parent_id, a.answered_at, p.batch_end
+  FROM a JOIN posts p ON p.post_id = a.answer_id
 ),
 w AS (  -- the batch walk: first batch at or after a question's first batch that delivers an answer
   SELECT q.question_id, q.tag_key, q.asked_at, q.first_batch, c.batch_end AS answered_batch,
