@@ -50,12 +50,13 @@ def calendar_frame(spark: SparkSession, calendar: list[int]) -> DataFrame:
     return df.select(_ts(F.col("b")).alias("batch_end"), "ordinal")
 
 
-def walk_responses(questions: DataFrame, deliveries: DataFrame) -> DataFrame:
+def walk_responses(questions: DataFrame, deliveries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per question: the first batch at or after its first batch that delivers an answer.
 
     ``questions``: question_id, tag_key, asked_at, first_batch.
     ``deliveries``: answer_id, parent_id, answered_at, batch_end (one row per answer per batch).
     Among the answers of that batch the earliest wins, ties to the lowest id.
+    ``carry`` names further question columns to keep.
     """
     per_batch = deliveries.groupBy("parent_id", "batch_end").agg(
         F.min(F.struct("answered_at", "answer_id")).alias("_m")
@@ -65,12 +66,13 @@ def walk_responses(questions: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.col("batch_end") >= F.col("first_batch"),
         F.struct(F.col("batch_end"), F.col("_m.answered_at").alias("answered_at"), F.col("_m.answer_id").alias("answer_id")),
     )
-    best = joined.groupBy("question_id", "tag_key", "asked_at", "first_batch").agg(F.min(usable).alias("_w"))
+    best = joined.groupBy("question_id", "tag_key", "asked_at", "first_batch", *carry).agg(F.min(usable).alias("_w"))
     return best.select(
         "question_id",
         "tag_key",
         "asked_at",
         "first_batch",
+        *carry,
         F.col("_w.batch_end").alias("answered_batch"),
         F.col("_w.answer_id").alias("first_answer_id"),
         F.col("_w.answered_at").alias("answered_at"),
