@@ -82,9 +82,11 @@ def read_post_log_text(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.url_decode(name).alias("file_name"), F.col("value").alias("line"))
 
 
-def format_post_line(posts: DataFrame, batch_col: str = "batch_end") -> DataFrame:
+def format_post_line(posts: DataFrame, batch_col: str = "batch_end", keep: tuple[str, ...] = ()) -> DataFrame:
     """Posts as ``(slot_name, line)`` in the six-field log form, one row per input row.
 
+    ``keep`` names input columns to carry in front of the two output columns.
+
     Missing parents print as 0 for questions and empty otherwise; other missing
     fields print empty. Integers are plain decimals.
     """
@@ -101,6 +103,7 @@ def format_post_line(posts: DataFrame, batch_col: str = "batch_end") -> DataFram
         F.coalesce(s("user_id"), F.lit("")),
     ]
     return posts.select(
+        *keep,
         format_log_time(batch_col).alias("slot_name"),
         F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields]).alias("line"),
     )
