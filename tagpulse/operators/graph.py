@@ -124,15 +124,19 @@ def top_vertices(requests: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def explore_neighbourhood(requests: DataFrame, members: DataFrame) -> DataFrame:
-    """Per request: strongest co-answer edges among its top vertices, ``size`` per source."""
+    """Per request: strongest co-answer edges among its top vertices, ``size`` per source.
+
+    Edge counts come from all users, over the vertices' members only. The
+    request's vertex pairs (at most ``size`` squared) are matched to edges on
+    both keys, so a hub key's many edges are never expanded per request.
+    """
     vertices = top_vertices(requests, members).select("request_id", "tag_key")
     sizes = explore_seeds(requests).select("request_id", "size")
     vkeys = vertices.select("tag_key").distinct()
-    local_members = members.join(vkeys, "tag_key", "left_semi")
-    edges = co_answer_edges(local_members)
+    edges = co_answer_edges(members.join(vkeys, "tag_key", "left_semi"))
     src = vertices.select("request_id", F.col("tag_key").alias("source_key"))
     dst = vertices.select("request_id", F.col("tag_key").alias("target_key"))
-    cand = src.join(edges, "source_key").join(dst, ["request_id", "target_key"], "left_semi")
+    cand = src.join(dst, "request_id").join(edges, ["source_key", "target_key"])
     order = Window.partitionBy("request_id", "source_key").orderBy(F.col("shared_users").desc(), F.col("target_key"))
     return (
         cand.join(sizes, "request_id")
