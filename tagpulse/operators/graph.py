@@ -58,9 +58,16 @@ def approx_audience_sizes(posts: DataFrame, rsd: float = APPROX_RSD) -> DataFram
 
 
 def co_answer_edges(members: DataFrame) -> DataFrame:
-    """Shared answerers for every ordered pair of tag sets (self pairs give the audience)."""
-    pairs = balanced_self_pairs(members, "user_id", "tag_key", "source_key", "target_key")
-    return pairs.groupBy("source_key", "target_key").agg(F.count("*").cast("bigint").alias("shared_users"))
+    """Shared answerers for every ordered pair of tag sets (self pairs give the audience).
+
+    Sharing is mutual, so each pair is counted in one direction and then mirrored.
+    """
+    pairs = balanced_self_pairs(members, "user_id", "tag_key", "source_key", "target_key").where("source_key <= target_key")
+    counts = pairs.groupBy("source_key", "target_key").agg(F.count("*").cast("bigint").alias("shared_users"))
+    there = F.struct("source_key", "target_key")
+    back = F.struct(F.col("target_key").alias("source_key"), F.col("source_key").alias("target_key"))
+    ways = F.when(F.col("source_key") == F.col("target_key"), F.array(there)).otherwise(F.array(there, back))
+    return counts.select(F.explode(ways).alias("_e"), "shared_users").select("_e.source_key", "_e.target_key", "shared_users")
 
 
 def edges_from(sources: DataFrame, members: DataFrame) -> DataFrame:

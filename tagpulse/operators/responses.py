@@ -71,3 +71,52 @@ def pending_questions(posts: DataFrame, responses: DataFrame) -> DataFrame:
         "user_id",
         F.col("first_batch").alias("batch_end"),
     )
+
+
+def latency_percentiles(responses: DataFrame) -> DataFrame:
+    """Exact median, 90th percentile and mean latency per tag key.
+
+    Equal latencies are counted first, so a popular tag set sends one row per
+    distinct latency to the percentiles.
+    """
+    counted = responses.groupBy("tag_key", "latency_ms").agg(F.count("latency_ms").alias("times"))
+    some = F.when(F.col("times") > 0, F.col("latency_ms"))
+    out = counted.groupBy("tag_key").agg(
+        F.sum("times").cast("bigint").alias("answered"),
+        F.percentile(some, 0.5, F.greatest("times", F.lit(1))).alias("median_ms"),
+        F.percentile(some, 0.9, F.greatest("times", F.lit(1))).alias("p90_ms"),
+        F.sum(F.col("latency_ms") * F.col("times")).alias("total"),
+    )
+    mean = F.when(F.col("answered") > 0, F.col("total").cast("double") / F.col("answered"))
+    return out.select("tag_key", "answered", "median_ms", "p90_ms", mean.alias("avg_response_ms"))
+
+
+def answerer_activity(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per answerer: valid answers, first answers to valid questions, and median response time in ms."""
+    asked = questions.select(F.col("question_id").alias("parent_id"), "asked_at")
+    written = answers.where(F.col("user_id").isNotNull()).join(asked, "parent_id", "left")
+    times = written.select("user_id", latency_ms("asked_at", "answered_at").alias("response_ms"))
+    times = times.groupBy("user_id", "response_ms").agg(F.count("*").alias("times"))
+    per_user = times.groupBy("user_id").agg(
+        F.sum("times").cast("bigint").alias("answers"),
+        F.percentile("response_ms", 0.5, F.col("times")).alias("median_response_ms"),
+    )
+    firsts = first_answers(answers).join(asked, "parent_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("first_answers"))
+    out = per_user.join(firsts, "user_id", "left")
+    return out.select("user_id", "answers", F.coalesce("first_answers", F.lit(0)).cast("bigint").alias("first_answers"), "median_response_ms")
+
+
+def tag_set_trend(responses: DataFrame, sla_ms: int = SLA_MS) -> DataFrame:
+    """Per tag key and day of asking: questions, those answered in time, and their share."""
+    in_time = F.count_if(F.col("latency_ms") <= sla_ms)
+    out = responses.groupBy("tag_key", F.to_date("asked_at").alias("day")).agg(F.count("*").alias("questions"), in_time.alias("in_time"))
+    return out.withColumn("in_time_rate", F.col("in_time").cast("double") / F.col("questions"))
+
+
+def responses_within(questions: DataFrame, answers: DataFrame, before: str, after: str | None = None) -> DataFrame:
+    """Each question with its earliest answer from ``before`` the question until ``after`` it (or at any later time)."""
+    found = questions.select(F.col("question_id").alias("parent_id"), "asked_at").join(answers, "parent_id")
+    found = found.where(F.col("answered_at") >= F.col("asked_at") - F.expr(f"INTERVAL {before}"))
+    if after:
+        found = found.where(F.col("answered_at") <= F.col("asked_at") + F.expr(f"INTERVAL {after}"))
+    return responses_from(questions, found.drop("asked_at"))

@@ -28,8 +28,18 @@ def tag_terms(keys: DataFrame) -> DataFrame:
     return tf.join(df, "term").select("tag_key", "term", "tf", "length", "df")
 
 
+BROADCAST_INDEX_ROWS = 1_000_000
+"""Largest term index that is sent to every task; a larger one is joined by term."""
+
+
 def search_tag_sets(requests: DataFrame, index: DataFrame, n_docs: int, k: int = SEARCH_HITS) -> DataFrame:
-    """Best ``k`` stored tag sets per request: ``request_id, rank, tag_key, score``."""
+    """Best ``k`` stored tag sets per request: ``request_id, rank, tag_key, score``.
+
+    Requests are dealt out by id first. With a broadcast index, all matches of a
+    request then meet in one task without another shuffle.
+    """
+    if index.count() <= BROADCAST_INDEX_ROWS:
+        index, requests = F.broadcast(index), requests.repartition("request_id")
     rq = requests.select("request_id", F.array_distinct(terms("query_text")).alias("_rt")).where(F.size("_rt") > 0)
     rq = rq.select("request_id", F.size("_rt").alias("_n_req"), F.explode("_rt").alias("term"))
     idf = F.lit(1.0) + F.log(F.lit(float(n_docs)) / (F.col("df") + 1).cast("double"))

@@ -94,7 +94,8 @@ def slot_counts(
 ) -> DataFrame:
     """Per batch and tag set: answered in time, and missed (late, or still open for its slot).
 
-    ``batches``: one ``batch_end`` row per batch at which open questions are counted.
+    ``batches``: one ``batch_end`` row per batch at which open questions are counted
+    (a daily batch adds one row, so it is always broadcast).
     The open-question test joins on a period bucket (an equi-join), then checks
     ``asked_at`` in ``[b - period, b)`` exactly.
     """
@@ -111,7 +112,7 @@ def slot_counts(
     cal = batches.select(F.col("batch_end").alias("slot_end"), _bucket(F.col("batch_end"), period_s).alias("_bk"))
     period = F.expr(f"INTERVAL {period_s} SECONDS")
     still_open = (
-        cand.join(cal, "_bk")
+        cand.join(F.broadcast(cal), "_bk")
         .where(
             (F.col("asked_at") >= F.col("slot_end") - period)
             & (F.col("asked_at") < F.col("slot_end"))

@@ -9,9 +9,10 @@ from tagpulse.operators import graph as G
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
-from tagpulse.session import prepare
+from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
 from tagpulse.sources.forum_export import normalize_export
+from tagpulse.sources.post_log import format_post_line, write_post_log_text
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,12 @@ def classify_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.classify_sla(question_responses(spark, data_dir))
 
 
-def invalid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the statistics ignore, with the first failing check."""
-    return P.invalid_posts(_posts(spark, data_dir))
+def invalid_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the rows that statistics ignore, with the first failing check, to a quarantine table; return it."""
+    out = out or f"{new_run_dir(spark, 'invalid_posts')}/quarantine"
+    rows = P.invalid_posts(_posts(spark, data_dir))
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +47,29 @@ def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.batch_manifest(_posts(spark, data_dir))
 
 
-def pending_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid questions never answered anywhere in the history, as their own post rows."""
+def pending_questions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write valid questions that nobody answered as lines of the post log, for later retries; return them."""
     posts = _posts(spark, data_dir)
-    return R.pending_questions(posts, R.question_responses(posts))
+    pending = R.pending_questions(posts, R.question_responses(posts))
+    lines = format_post_line(pending.withColumn("parent_id", F.lit(None).cast("bigint")))
+    write_post_log_text(lines, out or f"{new_run_dir(spark, 'pending_questions')}/lines")
+    return pending
+
+
+def tag_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile time to first answer per tag set, next to the average they correct."""
+    return R.latency_percentiles(question_responses(spark, data_dir))
+
+
+def answerer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who makes tag sets fast: answers, first answers and median response time per answerer."""
+    posts = _posts(spark, data_dir)
+    return R.answerer_activity(P.valid_questions(posts), P.valid_answers(posts))
+
+
+def tag_set_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions asked and answered in time per tag set and day, to see whether a tag set is getting faster."""
+    return R.tag_set_trend(question_responses(spark, data_dir))
 
 
 def bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:

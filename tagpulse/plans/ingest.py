@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.session import prepare
+from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
 from tagpulse.sources.forum_export import normalize_export
-from tagpulse.sources.post_log import format_post_line, parse_post_lines
+from tagpulse.sources.post_log import POSTS_SCHEMA, format_post_line, parse_post_lines, write_post_log_text
 
 
-def ingest_post_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed posts from landed text lines; invalid lines are left out (see ``rejected_post_lines``)."""
-    good, _ = parse_post_lines(tables.post_lines(prepare(spark), data_dir))
-    return good
+def ingest_post_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write typed posts by ``slot_end``, and refused lines with their reason, to ``out``; return the posts."""
+    good, rejected = parse_post_lines(tables.post_lines(prepare(spark), data_dir))
+    out = out or new_run_dir(spark, "ingest_post_log")
+    good.write.partitionBy("slot_end").parquet(f"{out}/posts")
+    rejected.write.parquet(f"{out}/rejected")
+    return spark.read.schema(POSTS_SCHEMA).parquet(f"{out}/posts")
 
 
 def rejected_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,8 @@ def ingest_forum_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_export(tables.forum_export(prepare(spark), data_dir))
 
 
-def publish_post_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posts row as a six-field log line with its batch (slot) name."""
-    return format_post_line(tables.posts(prepare(spark), data_dir))
+def publish_post_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every posts row as a six-field log line to ``out``, one text folder per batch; return the lines."""
+    lines = format_post_line(tables.posts(prepare(spark), data_dir))
+    write_post_log_text(lines, out or f"{new_run_dir(spark, 'publish_post_log')}/lines")
+    return lines

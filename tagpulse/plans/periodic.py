@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import walk as W
-from tagpulse.session import prepare
+from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
+from tagpulse.sources.store import VERSION_COLUMN, StateStore
 
 
 class HistoryWalk:
@@ -52,14 +53,28 @@ class HistoryWalk:
 
 
 def carry_forward_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses as the periodic job observes them, batch by batch."""
+    """Responses as the periodic job observes them, batch by batch.
+
+    Each question is stored once, with the batches between which it was open:
+    the open questions after a batch are those with ``first_batch`` up to it and
+    no ``answered_batch`` up to it.
+    """
     w = W.carry_forward_responses(tables.posts(prepare(spark), data_dir))
-    return w.select("question_id", "tag_key", "asked_at", "first_batch", "answered_batch", "first_answer_id", "latency_ms")
+    out = f"{new_run_dir(spark, 'carry_forward')}/questions"
+    w = w.select("question_id", "tag_key", "asked_at", "first_batch", "answered_batch", "first_answer_id", "latency_ms")
+    w.write.parquet(out)
+    return spark.read.schema(w.schema).parquet(out)
 
 
 def slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per daily slot and tag set: answered within ten minutes, and missed."""
-    return HistoryWalk(spark, data_dir).slots()
+    """Store the counters of each daily slot (answered within ten minutes, and missed) and return them."""
+    history = HistoryWalk(spark, data_dir)
+    store = StateStore(spark, new_run_dir(spark, "slot_counts"))
+    run_id = store.new_run_id()
+    store.write("slots", history.slots().select("tag_key", "in_time", "missed", F.unix_micros("slot_end").alias(VERSION_COLUMN)), run_id)
+    store.commit([("slots", slot) for slot in history.calendar], run_id)
+    stored = store.read_run("slots", run_id, "tag_key string, in_time bigint, missed bigint")
+    return stored.select(F.timestamp_micros(F.col(VERSION_COLUMN)).alias("slot_end"), "tag_key", "in_time", "missed")
 
 
 def lifetime_delta(spark: SparkSession, data_dir: str) -> DataFrame:

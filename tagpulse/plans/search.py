@@ -22,11 +22,14 @@ def tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.tag_terms(_keys(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    keys = _keys(spark, data_dir)
+    return Q.search_tag_sets(tables.search_requests(spark, data_dir), Q.tag_terms(keys), keys.count(), k)
+
+
+def _scored(spark: SparkSession, data_dir: str, k: int = Q.SEARCH_HITS) -> DataFrame:
     state = tables.prior_state(prepare(spark), data_dir)
-    keys = state.select("tag_key")
-    n_docs = keys.count()
-    hits = Q.search_tag_sets(tables.search_requests(spark, data_dir), Q.tag_terms(keys), n_docs)
+    hits = _hits(spark, data_dir, k)
     avg = S.average_response(state).select("tag_key", "avg_response_ms")
     prob = S.answer_probability(state).select("tag_key", "probability")
     return hits.join(avg, "tag_key", "left").join(prob, "tag_key", "left")
@@ -40,8 +43,7 @@ def search_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top search hit per request."""
     return (
-        _scored(spark, data_dir)
-        .where(F.col("rank") == 1)
+        _scored(spark, data_dir, k=1)
         .select("request_id", "tag_key", "score", "avg_response_ms", "probability")
     )
 
@@ -85,7 +87,7 @@ def folded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search, take the best hit, and suggest up to six alternatives with overlap and chances."""
     prepare(spark)
-    seeds = best_hits(spark, data_dir).select("request_id", F.col("tag_key").alias("seed_key"))
+    seeds = _hits(spark, data_dir, k=1).select("request_id", F.col("tag_key").alias("seed_key"))
     members = G.answerer_memberships(tables.posts(spark, data_dir))
     recs = G.alternatives(seeds, members)
     prob = S.answer_probability(tables.prior_state(spark, data_dir))

@@ -6,7 +6,7 @@ so text and date fields are read as strings and normalised afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,33 +48,26 @@ EXPORT_SOURCE_NAMES = [
 ]
 
 
-def _renamed_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, EXPORT_SCHEMA.fields)])
+def _typed(rows: DataFrame) -> DataFrame:
+    """Pick the export's fields by name, in either spelling and any order; a missing field is NULL."""
+    present = {name.lower(): name for name in rows.columns}
 
+    def field(source: str, target: T.StructField) -> Column:
+        name = present.get(source.lower()) or present.get(target.name)
+        value = F.col(f"`{name}`").try_cast(target.dataType) if name else F.lit(None).cast(target.dataType)
+        return value.alias(target.name)
 
-def _to_snake(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n).alias(f.name) for n, f in zip(names, EXPORT_SCHEMA.fields)])
+    return rows.select(*[field(source, target) for source, target in zip(EXPORT_SOURCE_NAMES, EXPORT_SCHEMA.fields)])
 
 
-def read_export_csv(spark: SparkSession, path: str, source_names: bool = False) -> DataFrame:
-    """Read a CSV export with a header, quoted multi-line bodies, and an explicit schema."""
-    names = EXPORT_SOURCE_NAMES if source_names else [f.name for f in EXPORT_SCHEMA.fields]
-    df = (
-        spark.read.schema(_renamed_schema(names))
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return _to_snake(df, names)
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export by its header; quoted bodies may hold line breaks and doubled quotes."""
+    return _typed(spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path))
 
 
-def read_export_json(spark: SparkSession, path: str, source_names: bool = False) -> DataFrame:
-    """Read a JSON export: one array of objects per file, with an explicit schema."""
-    names = EXPORT_SOURCE_NAMES if source_names else [f.name for f in EXPORT_SCHEMA.fields]
-    df = spark.read.schema(_renamed_schema(names)).option("multiLine", True).json(path)
-    return _to_snake(df, names)
+def read_export_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read a JSON export: one array of objects per file."""
+    return _typed(spark.read.option("multiLine", True).option("primitivesAsString", True).json(path))
 
 
 def normalize_export(export: DataFrame) -> DataFrame:

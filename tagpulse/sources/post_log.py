@@ -110,5 +110,5 @@ def format_post_line(posts: DataFrame, batch_col: str = "batch_end", keep: tuple
 
 
 def write_post_log_text(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``(slot_name, line)`` rows as text, one folder per slot name."""
-    (lines.repartition("slot_name").write.mode(mode).partitionBy("slot_name").text(path))
+    """Write ``(slot_name, line)`` rows as text, one folder per slot name; a large slot gets several files."""
+    (lines.hint("rebalance", F.col("slot_name")).write.mode(mode).partitionBy("slot_name").text(path))

@@ -71,10 +71,27 @@ class StateStore:
         return max(vs) if vs else None
 
     def write(self, kind: str, rows: DataFrame, run_id: str) -> None:
-        """Write rows carrying a ``v`` column, one folder per version, into this run's folder."""
-        rows.repartition(VERSION_COLUMN).write.mode("overwrite").partitionBy(VERSION_COLUMN).parquet(
-            self._run_path(kind, run_id)
-        )
+        """Write rows carrying a ``v`` column, one folder per version, into this run's folder.
+
+        A large version is split over several tasks and files.
+        """
+        balanced = rows.hint("rebalance", F.col(VERSION_COLUMN))
+        balanced.write.mode("overwrite").partitionBy(VERSION_COLUMN).parquet(self._run_path(kind, run_id))
+
+    def keep_arrivals(self, delivery: int, rows: DataFrame) -> None:
+        """Keep the rows of one delivery (with a ``v`` column); a repeated delivery counts once."""
+        run_id = self.new_run_id()
+        self.write("arrivals", rows, run_id)
+        self.commit([("arrivals", delivery)], run_id)
+
+    def arrivals(self, schema: str, since: int) -> DataFrame:
+        """All kept rows with ``v`` at or after ``since``."""
+        runs = self.versions("arrivals").values()
+        frames = [self.read_run("arrivals", run, schema) for run in runs]
+        kept = frames[0]
+        for frame in frames[1:]:
+            kept = kept.unionByName(frame)
+        return kept.where(F.col(VERSION_COLUMN) >= since).drop(VERSION_COLUMN)
 
     def commit(self, entries: list[tuple[str, int]], run_id: str) -> None:
         """Mark ``(kind, version)`` pairs of a finished run complete (the last step of a run)."""
@@ -91,6 +108,10 @@ class StateStore:
             raise KeyError(f"no complete version {version} of {kind}")
         return self.read_many(kind, [version], schema)
 
+    def read_run(self, kind: str, run_id: str, schema: str) -> DataFrame:
+        """All versions that one run wrote, with the ``v`` column."""
+        return self.spark.read.schema(f"{schema}, {VERSION_COLUMN} long").parquet(self._run_path(kind, run_id))
+
     def read_many(self, kind: str, versions: list[int], schema: str | None = None) -> DataFrame:
         """Union of complete versions (missing ones are skipped), with the ``v`` column."""
         runs = self.versions(kind)

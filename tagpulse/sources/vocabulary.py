@@ -15,6 +15,6 @@ def clean_vocabulary(vocabulary: DataFrame) -> DataFrame:
 
 
 def read_vocabulary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a vocabulary CSV with a ``TagName`` header column."""
-    df = spark.read.schema("TagName string").option("header", True).csv(path)
+    """Read the ``TagName`` column of a vocabulary CSV with a header, wherever it stands."""
+    df = spark.read.option("header", True).csv(path)
     return df.select(F.col("TagName").alias("tag_name"))

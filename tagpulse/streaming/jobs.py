@@ -1,51 +1,38 @@
 """Streaming ingest, publish, responses, answer rates and the periodic update.
 
-Stateful work uses event-time watermarks on ``created_at``. The delay covers
-rows arriving up to four daily batches late plus the matching horizon, so no
-row the queries promise to count is dropped, and state for older posts is
-released.
-
-Responses and answer rates land the stream's *candidates* - every valid
-question, and every (question, answer) pair inside the matching interval found
-by a stream-stream interval join - into an append-only Parquet table with
-exactly-once commits. The per-question earliest answer and the windowed counts
-are then one aggregation over that table, so the result does not depend on
-arrival order or micro-batch sizes.
+Responses and answer rates append every arriving row to a Parquet table with
+exactly-once commits, and match answers over that table. Which copy of a post
+counts, and which answer is first, can change with any later row; so no row is
+dropped for being late, and the result does not depend on arrival order or
+micro-batch sizes.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse import SLA_MS
-from tagpulse.functions.keys import tag_key
-from tagpulse.functions.times import latency_ms
-from tagpulse.operators.posts import is_valid_answer, is_valid_question
+from tagpulse.operators.posts import valid_answers, valid_questions
+from tagpulse.operators.responses import responses_within
+from tagpulse.operators.walk import batch_calendar
 from tagpulse.plans.update import apply_batches, read_versions
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
 from tagpulse.sources.post_log import classify_lines, format_post_line
-from tagpulse.sources.store import StateStore
+from tagpulse.sources.store import VERSION_COLUMN, StateStore
 
 POSTS_SCHEMA = (
     "post_id bigint, post_type int, parent_id bigint, created_at timestamp, "
     "tags array<string>, user_id bigint, batch_end timestamp"
 )
 LINES_SCHEMA = "file_name string, line string"
-LATENESS = "6 days"
-"""Watermark delay: four late batches, plus a day of horizon and an hour of skew."""
 
 
 def stream_path(path: str) -> str:
-    """A file-stream path for a table: a folder as it is, or a pattern matching one file."""
-    if os.path.isdir(path) or "://" in path and not path.endswith(".parquet"):
-        return path
-    head, name = os.path.split(path)
-    return f"{head}/{name[:-1]}[{name[-1]}]"
+    """A pattern that matches just this table; file streams accept a single file only as a pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -123,71 +110,24 @@ def stream_publish_posts(spark: SparkSession, data_dir: str, max_files: int | No
 
 # -- responses and answer rates ----------------------------------------------------------------
 
-def _split(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    watermarked = posts.withWatermark("created_at", LATENESS)
-    q = watermarked.where(is_valid_question()).select(
-        F.col("post_id").alias("question_id"),
-        tag_key("tags").alias("tag_key"),
-        F.col("created_at").alias("asked_at"),
-        "batch_end",
-    )
-    a = watermarked.where(is_valid_answer()).select(
-        F.col("post_id").alias("answer_id"), "parent_id", F.col("created_at").alias("answered_at")
-    )
-    return q, a
-
-
-def response_candidates(posts: DataFrame, before: str, after: str) -> DataFrame:
-    """Valid questions (answer columns NULL) and every answer inside ``[asked - before, asked + after]``."""
-    q, a = _split(posts)
-    pairs = q.join(
-        a,
-        (a.parent_id == q.question_id)
-        & (a.answered_at >= q.asked_at - F.expr(f"INTERVAL {before}"))
-        & (a.answered_at <= q.asked_at + F.expr(f"INTERVAL {after}")),
-        "inner",
-    ).select("question_id", "tag_key", "asked_at", "batch_end", "answer_id", "answered_at")
-    alone = q.select(
-        "question_id", "tag_key", "asked_at", "batch_end",
-        F.lit(None).cast("bigint").alias("answer_id"), F.lit(None).cast("timestamp").alias("answered_at"),
-    )
-    return alone.unionByName(pairs)
-
-
-def earliest_candidates(candidates: DataFrame) -> DataFrame:
-    """One row per question: its earliest candidate answer (ties to the lowest id)."""
-    question = F.min_by(F.struct("tag_key", "asked_at"), "batch_end").alias("_q")
-    first = F.min(F.when(F.col("answer_id").isNotNull(), F.struct("answered_at", "answer_id"))).alias("_a")
-    g = candidates.groupBy("question_id").agg(question, first)
-    return g.select(
-        "question_id",
-        F.col("_q.tag_key").alias("tag_key"),
-        F.col("_q.asked_at").alias("asked_at"),
-        F.col("_a.answer_id").alias("first_answer_id"),
-        F.col("_a.answered_at").alias("answered_at"),
-        latency_ms(F.col("_q.asked_at"), F.col("_a.answered_at")).alias("latency_ms"),
-    )
-
-
-def _land_candidates(spark: SparkSession, data_dir: str, job: str, before: str, after: str, max_files: int | None, out: str | None) -> DataFrame:
+def landed_posts(spark: SparkSession, data_dir: str, job: str, max_files: int | None, out: str | None) -> DataFrame:
+    """Append every streamed posts row, valid or not, to a table exactly once; return the table."""
     prepare(spark)
     out = out or new_run_dir(spark, job)
     posts = read_stream(spark, tables.table_path(data_dir, "posts"), POSTS_SCHEMA, max_files)
-    run_to_end(_file_sink(response_candidates(posts, before, after), out))
-    return spark.read.parquet(f"{out}/data")
+    run_to_end(_file_sink(posts, out))
+    return spark.read.schema(POSTS_SCHEMA).parquet(f"{out}/data")
 
 
 def stream_responses(spark: SparkSession, data_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Earliest answer per question within [asked - 1 hour, asked + 1 day], from the live stream."""
-    cands = _land_candidates(spark, data_dir, "stream_responses", "1 HOUR", "1 DAY", max_files, out)
-    return earliest_candidates(cands)
+    posts = landed_posts(spark, data_dir, "stream_responses", max_files, out)
+    return responses_within(valid_questions(posts), valid_answers(posts), "1 HOUR", "1 DAY").drop("is_answered")
 
 
 def _in_time(spark: SparkSession, data_dir: str, job: str, max_files: int | None, out: str | None, sla_ms: int) -> DataFrame:
-    # Only answers up to the SLA after the question can make it in time; an earlier
-    # answer from the hour before makes it late, so that interval is enough.
-    cands = _land_candidates(spark, data_dir, job, "1 HOUR", f"{sla_ms // 1000} SECONDS", max_files, out)
-    first = earliest_candidates(cands)
+    posts = landed_posts(spark, data_dir, job, max_files, out)
+    first = responses_within(valid_questions(posts), valid_answers(posts), "1 HOUR")
     ok = F.coalesce(F.col("latency_ms") <= sla_ms, F.lit(False))
     return first.select("question_id", "tag_key", "asked_at", ok.alias("in_time"))
 
@@ -213,10 +153,17 @@ def stream_sliding_sla(spark: SparkSession, data_dir: str, max_files: int | None
 # -- periodic update -------------------------------------------------------------------------
 
 def update_stream(spark: SparkSession, posts: DataFrame, store: StateStore, prior_state: DataFrame, checkpoint: str) -> StreamingQuery:
-    """Apply each micro-batch of whole daily batches with the periodic job (idempotent on replay)."""
+    """Fold arriving rows into the statistics with the periodic job (idempotent on replay).
+
+    Rows are kept as they arrive. If part of a daily batch comes later than the
+    rest, that batch and those after it are computed again from all their rows.
+    """
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        apply_batches(spark, batch, store, prior_state)
+    def apply(rows: DataFrame, delivery: int) -> None:
+        touched = batch_calendar(rows)
+        if touched:
+            store.keep_arrivals(delivery, rows.withColumn(VERSION_COLUMN, F.unix_micros("batch_end")))
+            apply_batches(spark, store.arrivals(POSTS_SCHEMA, touched[0]), store, prior_state)
 
     return (
         posts.writeStream.foreachBatch(apply)

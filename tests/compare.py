@@ -9,9 +9,11 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,3 +63,13 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str | None:
         f"rows {len(left)} vs {len(right)}; only left {len(only_a)}: {sorted(only_a, key=repr)[:limit]}; "
         f"only right {len(only_b)}: {sorted(only_b, key=repr)[:limit]}"
     )
+
+
+def duck_for(folder: str):
+    """A DuckDB connection with a view for each Parquet table of a folder."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con

@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tagpulse.compare import diff, spark_rows
 from tagpulse.operators import graph as G
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
@@ -16,6 +15,8 @@ from tagpulse.sources import tables
 from tagpulse.sources.post_log import parse_post_lines, read_post_log_text
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
 
+from compare import diff, spark_rows
+
 
 def test_bootstrap_outputs(spark, data_root):
     posts = tables.posts(spark, os.path.join(data_root, "odd"))

@@ -6,11 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.compare import diff, other_rows, spark_rows
 from tagpulse.plans import reference_sql
 from tagpulse.streaming import jobs
 
-from conftest import duck_for
+from compare import diff, duck_for, other_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +35,16 @@ def _land(spark, df, folder, order_col):
         ("stream_update_stats", "posts", "batch_end"),
         ("stream_responses", "posts", "batch_end"),
         ("stream_slot_counts", "posts", "batch_end"),
+        ("stream_sliding_sla", "posts", "batch_end"),
         ("stream_ingest_posts", "post_lines", "file_name"),
     ],
 )
-def test_stream_restart_matches_batch(spark, split_dir, name, table, order_col):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stream_restart_matches_batch(spark, split_dir, name, table, order_col, newest_first):
     src, dst = split_dir
     staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(spark, spark.read.parquet(f"{src}/{table}.parquet"), staged, order_col)
-    parts = sorted(os.listdir(staged))
+    parts = sorted(os.listdir(staged), reverse=newest_first)
     data_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for f in os.listdir(dst):
         os.symlink(os.path.join(dst, f), os.path.join(data_dir, f))
@@ -56,11 +57,35 @@ def test_stream_restart_matches_batch(spark, split_dir, name, table, order_col):
         for f in os.listdir(os.path.join(staged, p)):
             if f.endswith(".parquet"):
                 os.symlink(os.path.join(staged, p, f), os.path.join(landing, f"{p}-{f}"))
-    fn(spark, data_dir, max_files=3, out=out)
+    fn(spark, data_dir, max_files=11, out=out)
     for p in parts[half:]:
         for f in os.listdir(os.path.join(staged, p)):
             if f.endswith(".parquet"):
                 os.symlink(os.path.join(staged, p, f), os.path.join(landing, f"{p}-{f}"))
-    got = spark_rows(fn(spark, data_dir, max_files=3, out=out))
+    got = spark_rows(fn(spark, data_dir, max_files=11, out=out))
     expected = other_rows(duck_for(src).execute(reference_sql.load(name)).fetchall())
     assert diff(got, expected) is None, diff(got, expected)
+
+
+@pytest.mark.parametrize("name", ["stream_responses", "stream_slot_counts", "stream_sliding_sla"])
+def test_copies_that_differ_are_judged_by_the_earliest(spark, data_root, name):
+    src = os.path.join(data_root, "odd")
+    got = spark_rows(getattr(jobs, name)(spark, src))
+    expected = other_rows(duck_for(src).execute(reference_sql.load(name)).fetchall())
+    assert diff(got, expected) is None, diff(got, expected)
+
+
+def test_a_batch_in_two_parts_counts_as_one(spark, data_root):
+    posts = spark.read.parquet(f"{data_root}/sf0.001/posts.parquet")
+    ends = sorted(row[0] for row in posts.select("batch_end").distinct().collect())[:3]
+    whole = posts.where(F.col("batch_end").isin(ends))
+    late = (F.col("batch_end") == ends[-1]) & (F.col("post_id") % 2 == 0)
+    results = []
+    for parts in ([whole], [whole.where(~late), whole.where(late)]):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.read.parquet(f"{data_root}/sf0.001/prior_stats.parquet").write.parquet(f"{folder}/prior_stats.parquet")
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+            state = jobs.stream_update_stats(spark, folder, out=f"{folder}/out")
+        results.append(spark_rows(state))
+    assert diff(*results) is None, diff(*results)

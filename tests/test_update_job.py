@@ -5,12 +5,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tagpulse.compare import diff, spark_rows
 from tagpulse.operators.walk import batch_calendar
 from tagpulse.plans.update import apply_batches, read_versions
 from tagpulse.sources import tables
 from tagpulse.sources.store import StateStore
 
+from compare import diff, spark_rows
+
 
 def _store(spark):
     return StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state")
