@@ -22,14 +22,18 @@ COMMON_WORDS = (
 
 ANCHOR = "\u0001"
 NOT_A_WORD = "[^\\p{L}\\p{N}]+"
-ANCHOR_RUN = f" (?:(?:{'|'.join(dict.fromkeys(COMMON_WORDS.split()))}) )+"
+ONE_COMMON_WORD = f" (?:{'|'.join(dict.fromkeys(COMMON_WORDS.split()))})(?= )"
+ANCHOR_RUN = f" {ANCHOR}[{ANCHOR} ]*"
+"""Neither pattern repeats a group: Java would recurse once per repetition and overflow on long runs."""
+
 CHAIN = 3
 
 
 def content_words(text: Column) -> Column:
     """Lower-cased words without the common ones; a word that followed some begins with ANCHOR."""
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), NOT_A_WORD, " "), F.lit(" "))
-    marked = F.regexp_replace(F.regexp_replace(spaced, " +", " "), ANCHOR_RUN, f" {ANCHOR}")
+    marked = F.regexp_replace(F.regexp_replace(spaced, " +", " "), ONE_COMMON_WORD, f" {ANCHOR}")
+    marked = F.regexp_replace(marked, ANCHOR_RUN, f" {ANCHOR}")
     return F.split(F.trim(marked), " ")
 
 

@@ -25,6 +25,11 @@ def test_likeness_bears_edits(make_docs, sentence):
     assert found[2].b in (0.0, found[2].a)
 
 
+def test_long_runs_of_common_words(make_docs):
+    docs = with_signatures(make_docs(["the " * 200_000 + "end", "The end"]), "text", "spots")
+    assert docs.select("spots").distinct().count() == 1
+
+
 def test_next_document(spark, odd_docs, no_docs):
     rng = random.Random(7)
     for count in (1, 2, 3, 500):
