@@ -97,14 +97,15 @@ def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
 SPLIT = regex.compile(SPLIT_PATTERN)
 
 
-def encode_pieces(text: str, bounds: np.ndarray | None, ids: PieceIds) -> bytes:
-    """Ids of a text whose pre-tokens end at ``bounds`` (found here when None)."""
+def encode_whole(text: str, ids: PieceIds) -> bytes:
+    """Ids of a text that is a single chunk: there is nothing to join, so one call splits and encodes it."""
+    return np.array(ids.encoding.encode_ordinary(text), "<u4").tobytes()
+
+
+def encode_pieces(text: str, bounds: list[int], ids: PieceIds) -> bytes:
+    """Ids of a text whose pre-tokens end at ``bounds``."""
     try:
-        if bounds is None:
-            pieces = SPLIT.findall(text)
-        else:
-            pieces = [text[a:b] for a, b in zip([0, *bounds[:-1]], bounds)]
-        return b"".join(map(ids.__getitem__, pieces))
+        return b"".join([ids[text[a:b]] for a, b in zip([0, *bounds[:-1]], bounds)])
     except UnknownLetters:
         ids.strict = True
         try:
@@ -172,7 +173,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = piece_ids(ranks.value)
         for batch in small_batches(batches):
-            packed = [encode_pieces(text or "", None, ids) for text in batch.column("text").to_pylist()]
+            packed = [encode_whole(text or "", ids) for text in batch.column("text").to_pylist()]
             yield with_columns(batch, {"ids": pa.array(packed, pa.binary())})
 
     short = docs.filter(~is_long).mapInArrow(encode, schema)

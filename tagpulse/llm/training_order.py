@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tagpulse.llm.byte_pairs import encode_documents
 from tagpulse.llm.tables import written
@@ -93,7 +94,7 @@ def pack_sequences(encoded: DataFrame, length: int) -> DataFrame:
 
 
 def in_training_order(packed: DataFrame, key: int) -> DataFrame:
-    """Add ``slot``, the place of each sequence in the training order, to a written table of sequences."""
+    """The columns of a written table of sequences with ``slot``, the place of each in the training order."""
     counts = packed.groupBy("part").count()
     # One row per task that packed sequences.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +106,9 @@ def in_training_order(packed: DataFrame, key: int) -> DataFrame:
             index = batch.column("index").to_numpy(zero_copy_only=False)
             yield batch.append_column("slot", pa.array(permute(index, size, key), pa.int64()))
 
-    numbered = packed.join(F.broadcast(offsets), "part").select((F.col("offset") + F.col("number")).alias("index"), "doc_ids", "tokens")
-    return numbered.mapInArrow(place, "index long, doc_ids array<long>, tokens binary, slot long")
+    numbered = packed.withColumn("part_", F.col("part")).join(F.broadcast(offsets.withColumnRenamed("part", "part_")), "part_")
+    numbered = numbered.select(*packed.columns, (F.col("offset") + F.col("number")).alias("index"))
+    return numbered.mapInArrow(place, StructType([*numbered.schema.fields, StructField("slot", LongType())])).drop("index")
 
 
 def write_training_order(docs: DataFrame, folder: str, length: int = 1_024, per_shard: int = 2_048, key: int = 20_240, ranks_path: str | None = None) -> DataFrame:
@@ -118,9 +120,10 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1_024, per_
     """
     encoded = encode_documents(docs.select("doc_id", "text"), ranks_path)
     packed = written(pack_sequences(encoded, length), "training-sequences")
-    ordered = in_training_order(packed, key).withColumn("shard", F.floor(F.col("slot") / per_shard))
+    shard = F.floor(F.col("slot") / per_shard)
+    ordered = in_training_order(packed.drop("doc_ids"), key)
     (
-        ordered.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+        ordered.select(shard.alias("shard"), "slot", F.col("tokens").cast("string").alias("value"))
         .repartition("shard")
         .sortWithinPartitions("shard", "slot")
         .select("shard", "value")
@@ -129,7 +132,7 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1_024, per_
         .text(folder)
     )
     place = (F.col("slot") % per_shard) * stride(length)
-    return ordered.drop("tokens").select("slot", "shard", place.alias("byte_offset"), "doc_ids")
+    return in_training_order(packed.drop("tokens"), key).select("slot", shard.alias("shard"), place.alias("byte_offset"), "doc_ids")
 
 
 def stride(length: int) -> int:
