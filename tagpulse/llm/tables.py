@@ -33,4 +33,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("label is not null and doc_id is not null")
     chosen = known.dropDuplicates(["doc_id"]).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    # The chosen ids are few by construction, so the texts need not be shuffled to meet them.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
