@@ -39,7 +39,9 @@ def search_tag_sets(requests: DataFrame, index: DataFrame, n_docs: int, k: int =
     request then meet in one task without another shuffle.
     """
     if index.count() <= BROADCAST_INDEX_ROWS:
-        index, requests = F.broadcast(index), requests.repartition("request_id")
+        # A fixed number: the requests are small, and would otherwise be merged into one task.
+        tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        index, requests = F.broadcast(index), requests.repartition(tasks, "request_id")
     rq = requests.select("request_id", F.array_distinct(terms("query_text")).alias("_rt")).where(F.size("_rt") > 0)
     rq = rq.select("request_id", F.size("_rt").alias("_n_req"), F.explode("_rt").alias("term"))
     idf = F.lit(1.0) + F.log(F.lit(float(n_docs)) / (F.col("df") + 1).cast("double"))
