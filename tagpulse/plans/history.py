@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators import advice as A
 from tagpulse.operators import graph as G
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
@@ -72,6 +73,17 @@ def tag_set_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.tag_set_trend(question_responses(spark, data_dir))
 
 
+def added_tag_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which one tag to add to a tag set for quicker answers: the ten-minute answer rate with and without it."""
+    return A.added_tag_gain(question_responses(spark, data_dir))
+
+
+def route_open_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unanswered question, up to six people who most often answered its tag set first."""
+    posts = _posts(spark, data_dir)
+    return A.route_open_questions(P.valid_questions(posts), P.valid_answers(posts))
+
+
 def bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tag-set totals of the whole history (no files written)."""
     return S.tag_stats(question_responses(spark, data_dir))

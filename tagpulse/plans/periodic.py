@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators import advice as A
+from tagpulse.operators import responses as R
 from tagpulse.operators import walk as W
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
@@ -92,6 +94,12 @@ def sliding_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sliding_sla(HistoryWalk(spark, data_dir).windows())
 
 
+def answer_chance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the shown chance of an answer within ten minutes came true, per percentage shown."""
+    history = HistoryWalk(spark, data_dir)
+    return A.chance_backtest(R.question_responses(history.posts), history.windows(), history.calendar)
+
+
 def incremental_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored statistics after folding in every batch (computed, no files written)."""
     return HistoryWalk(spark, data_dir).final_state()

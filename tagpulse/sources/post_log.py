@@ -8,6 +8,9 @@ after the batch end in the same time format.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,8 @@ def _is_integer(text: Column) -> Column:
     return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``(file_name, line)`` rows once; add typed fields and ``reason``.
+def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse ``(file_name, line)`` rows once; add typed fields and ``reason``, after the columns of ``keep``.
 
     ``reason`` is NULL for a valid line, else the first failing check:
     'fields', 'id', 'type', 'parent', 'time' or 'user'.
@@ -48,6 +51,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     is_question = type_s == "0"
     return lines.select(
+        *keep,
         "file_name",
         "line",
         reason.alias("reason"),
@@ -112,3 +116,24 @@ def format_post_line(posts: DataFrame, batch_col: str = "batch_end", keep: tuple
 def write_post_log_text(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``(slot_name, line)`` rows as text, one folder per slot name; a large slot gets several files."""
     (lines.hint("rebalance", F.col("slot_name")).write.mode(mode).partitionBy("slot_name").text(path))
+
+
+def daily_lines(posts: DataFrame) -> DataFrame:
+    """Add ``slot_name`` (the end of the day of ``created_at``), ``line`` and ``reason`` to typed posts.
+
+    ``reason`` says why the log cannot carry a post: 'time', 'tags' or 'parent'
+    is missing, or 'changed' if reading the line gives other values. It is NULL
+    for all others.
+    """
+    fields = ["post_id", "post_type", "parent_id", "created_at", "tags", "user_id"]
+    ended = posts.withColumn("day_end", F.date_trunc("day", "created_at") + F.expr("INTERVAL 1 DAY")).withColumn("post", F.struct(*fields))
+    written = format_post_line(ended, "day_end", keep=("post",)).withColumnRenamed("slot_name", "file_name")
+    back = classify_lines(written, keep=("post",))
+    same = reduce(and_, [F.col(f"post.{name}").eqNullSafe(F.col(name)) for name in fields])
+    reason = (
+        F.when(F.col("post.created_at").isNull(), "time")
+        .when((F.col("post.post_type") == 0) & F.col("post.tags").isNull(), "tags")
+        .when((F.col("post.post_type") == 1) & F.col("post.parent_id").isNull(), "parent")
+        .when(F.col("reason").isNotNull() | F.col("line").rlike("[\\r\\n]") | ~same, "changed")
+    )
+    return back.select("post.*", F.col("file_name").alias("slot_name"), "line", reason.alias("reason"))
