@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tagpulse.llm.byte_pairs import encode_documents
 from tagpulse.llm.tables import written
-from tagpulse.llm.words import mix, small_batches
+from tagpulse.llm.words import mix, small_batches, with_columns
 from tagpulse.session import new_run_dir
 
 END_OF_TEXT = 50_256
@@ -111,6 +111,26 @@ def in_training_order(packed: DataFrame, key: int) -> DataFrame:
     return numbered.mapInArrow(place, StructType([*numbered.schema.fields, StructField("slot", LongType())])).drop("index")
 
 
+def recoded(sequences: DataFrame, shrink: bool) -> DataFrame:
+    """``sequences`` with each ``tokens`` compressed by itself, or restored.
+
+    A shuffle mixes sequences of unlike texts, and then its own compression
+    finds little. Shrunk beforehand, they take a sixth less disk on the way.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=9)
+        for batch in batches:
+            rows = batch.column("tokens").to_pylist()
+            if shrink:
+                rows = [len(row).to_bytes(4, "little") + codec.compress(row, asbytes=True) for row in rows]
+            else:
+                rows = [codec.decompress(row[4:], int.from_bytes(row[:4], "little"), asbytes=True) for row in rows]
+            yield with_columns(batch, {"tokens": pa.array(rows, pa.binary())})
+
+    return sequences.mapInArrow(work, sequences.schema)
+
+
 def write_training_order(docs: DataFrame, folder: str, length: int = 1_024, per_shard: int = 2_048, key: int = 20_240, ranks_path: str | None = None) -> DataFrame:
     """Encode, pack and order all documents, write the shards, and return where each sequence lies.
 
@@ -121,12 +141,11 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1_024, per_
     encoded = encode_documents(docs.select("doc_id", "text"), ranks_path)
     packed = written(pack_sequences(encoded, length), "training-sequences")
     shard = F.floor(F.col("slot") / per_shard)
-    ordered = in_training_order(packed.drop("doc_ids"), key)
+    ordered = in_training_order(packed.drop("doc_ids"), key).select(shard.alias("shard"), "slot", "tokens")
     (
-        ordered.select(shard.alias("shard"), "slot", F.col("tokens").cast("string").alias("value"))
-        .repartition("shard")
+        recoded(recoded(ordered, shrink=True).repartition("shard"), shrink=False)
         .sortWithinPartitions("shard", "slot")
-        .select("shard", "value")
+        .select("shard", F.col("tokens").cast("string").alias("value"))
         .write.partitionBy("shard")
         .option("lineSep", "\n")
         .text(folder)
