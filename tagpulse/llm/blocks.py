@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.llm.words import in_small_batches
+
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 32 << 20
 
@@ -29,6 +31,7 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 
     Both counts grow with the text; small inputs still get one of each per task.
     """
+    docs = in_small_batches(docs)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(tasks, total // BLOCK_BYTES + 1)

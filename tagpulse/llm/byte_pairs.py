@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tagpulse.llm.words import small_batches, with_columns
+from tagpulse.llm.words import in_small_batches, small_batches, with_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Pre-tokens of the public byte-level vocabularies."""
@@ -166,7 +166,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
     """
     with open(ranks_path or default_ranks_path(), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    docs = docs.drop("ids")
+    docs = in_small_batches(docs.drop("ids"))
     schema = StructType([*docs.schema.fields, StructField("ids", BinaryType())])
     is_long = F.coalesce(F.char_length("text"), F.lit(0)) > chunk_chars
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tagpulse.llm.tables import written
-from tagpulse.llm.words import hash_windows, hash_words, mix, small_batches, texts_as_bytes
+from tagpulse.llm.words import hash_windows, hash_words, in_small_batches, mix, small_batches, texts_as_bytes
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -269,7 +269,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     number of other documents with a similarity of at least 0.8. Documents
     without words, or without an id, are alone in their group.
     """
-    described = written(describe(docs), "signatures")
+    described = written(describe(in_small_batches(docs)), "signatures")
     grouped = described.groupBy("key").agg(F.min("doc_id").alias("same_as"), F.count("*").alias("copies"))
     classes = written(
         described.join(grouped, "key").filter("doc_id = same_as").dropDuplicates(["doc_id"]).select("doc_id", "copies", "signature", "bands"), "classes"

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tagpulse.llm.tables import labelled_sample
 from tagpulse.llm.text_stats import SHARES, with_text_stats
@@ -34,12 +30,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_00
     directions = np.array([-1 if name in ONLY_LOWERS else 0 for name in SHARES])
     start, trees = boosted_trees(sample[SHARES].to_numpy(float), sample["label"].to_numpy(float), directions)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in SHARES])
-            yield batch.append_column("quality_score", pa.array(boosted_score(rows, start, trees), pa.float64()))
-
-    measured = with_text_stats(docs.drop("quality_score", "base_failed", "kept"))
-    scored = measured.mapInArrow(score, StructType([*measured.schema.fields, StructField("quality_score", DoubleType())]))
+    scored = with_text_stats(docs.drop("base_failed", "kept"), quality_score=lambda rows: boosted_score(rows, start, trees))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality_score") >= least_score))

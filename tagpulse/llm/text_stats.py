@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tagpulse.llm.words import covered, hash_windows, hash_words, small_batches, texts_as_bytes, with_columns
+from tagpulse.llm.words import covered, hash_windows, hash_words, in_small_batches, small_batches, texts_as_bytes, with_columns
 
 REPEAT_WINDOW = 8
 
@@ -78,15 +78,20 @@ def measure(text: bytes) -> list[float]:
     ]
 
 
-def with_text_stats(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` with ``COUNTS`` (long) and ``SHARES`` (double) of its whole texts."""
-    docs = docs.drop(*COUNTS, *SHARES)
-    fields = [StructField(name, LongType()) for name in COUNTS] + [StructField(name, DoubleType()) for name in SHARES]
+def with_text_stats(docs: DataFrame, text_col: str = "text", **models: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """All columns of ``docs`` with ``COUNTS`` (long) and ``SHARES`` (double) of its whole texts.
+
+    Each of ``models`` adds a column of its name: what it makes of the rows of
+    ``SHARES``. It runs in the same Python worker, so a task needs only one.
+    """
+    docs = in_small_batches(docs.drop(*COUNTS, *SHARES, *models))
+    fields = [StructField(name, LongType()) for name in COUNTS] + [StructField(name, DoubleType()) for name in [*SHARES, *models]]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = np.array([measure(text) for text in texts_as_bytes(batch.column(text_col))]).reshape(-1, len(fields))
-            types = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(SHARES)
+            rows = np.array([measure(text) for text in texts_as_bytes(batch.column(text_col))]).reshape(-1, len(COUNTS) + len(SHARES))
+            rows = np.column_stack([rows, *[model(rows[:, len(COUNTS) :]) for model in models.values()]])
+            types = [pa.int64()] * len(COUNTS) + [pa.float64()] * (len(SHARES) + len(models))
             yield with_columns(batch, {f.name: pa.array(rows[:, i]).cast(types[i]) for i, f in enumerate(fields)})
 
     return docs.mapInArrow(add, StructType([*docs.schema.fields, *fields]))

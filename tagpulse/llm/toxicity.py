@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from tagpulse.llm.tables import labelled_sample
-from tagpulse.llm.words import small_batches, texts_as_bytes, with_columns
+from tagpulse.llm.words import in_small_batches, small_batches, texts_as_bytes, with_columns
 
 SLOTS = 1 << 16
 SIZE = 8
@@ -202,7 +202,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, trai
     """
     sample = labelled_sample(labelled, labels, "toxic", training_rows).select("text", "label").toPandas()
     net = learn([(text or "").encode() for text in sample["text"]], sample["label"].to_numpy(float))
-    docs = docs.drop("score", "predicted")
+    docs = in_small_batches(docs.drop("score", "predicted"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

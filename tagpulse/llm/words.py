@@ -10,13 +10,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
 """One word, as a regular expression for Spark and for Python."""
 
+BATCH_BYTES = 4 << 20
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -80,6 +82,16 @@ def with_columns(batch: pa.RecordBatch | pa.Table, columns: dict[str, pa.Array])
     return batch
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same documents; their session now hands rows to Python by the few megabytes.
+
+    By default a batch may hold 64 MB, which every running task buffers both in
+    the JVM and in Python.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a task holds the results of few texts at once."""
     for batch in batches:
