@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.llm.tables import written
+
 COMMON_WORDS = (
     "the of and to in is was for that with on are this a an be by as at from or it "
     "der die das und ist von mit den zu ein eine für auf nicht im dem des sich "
@@ -75,6 +77,43 @@ def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
     return F.when(small < least * large, 0.0).otherwise(shared / (F.size(left) + F.size(right) - shared))
 
 
+def similar_texts(docs: DataFrame, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Find all texts whose signature sets have a likeness of at least ``least`` (above 0, below 1).
+
+    Returns two tables. ``members`` names for each ``doc_id`` the smallest id
+    with the same signature set (``same_as``). ``pairs`` holds the similar sets
+    once each, by those ids: ``left_id`` (the set with fewer members),
+    ``right_id`` and ``likeness``. So copies are not expanded into pairs.
+    Documents with a null id are left out; repeated rows count once.
+
+    Sets are partitioned by length, so that similar ones are in the same
+    partition or in neighbouring ones. Within them, two similar sets share one
+    of the rarest signatures of each; only such pairs are compared.
+    """
+    signed = with_signatures(docs.filter("doc_id is not null").select("doc_id", "text"), "text", "spots")
+    signed = written(signed, "signatures")
+    sets = written(signed.groupBy("spots").agg(F.min("doc_id").alias("id")).withColumn("length", F.size("spots")), "signature-sets")
+    members = signed.join(sets, "spots").select("doc_id", F.col("id").alias("same_as")).distinct()
+
+    single = sets.select("id", "length", F.explode("spots").alias("spot"))
+    shared = single.groupBy("spot").count()
+    by_rarity = Window.partitionBy("id", "length").orderBy("count", "spot")
+    ranked = single.join(shared, "spot").withColumn("rank", F.row_number().over(by_rarity))
+    # A set that misses more than its first (1 - least) share of signatures cannot be similar.
+    rare = ranked.filter((F.col("count") > 1) & (F.col("rank") <= F.col("length") - F.ceil(F.col("length") * least - 1e-9) + 1))
+    rare = rare.withColumn("part", F.floor(F.log("length") / F.log(F.lit(1 / least)) + 1e-9)).select("id", "length", "spot", "part")
+
+    left = rare.select(F.col("id").alias("left_id"), F.col("length").alias("left_length"), "spot", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    right = rare.select(F.col("id").alias("right_id"), F.col("length").alias("right_length"), "spot", "part")
+    ordered = F.struct("left_length", "left_id") < F.struct(F.col("right_length").alias("left_length"), F.col("right_id").alias("left_id"))
+    met = left.join(right, ["part", "spot"]).filter(ordered & (F.col("left_length") >= F.col("right_length") * least - 1e-9))
+    met = met.select("left_id", "right_id").distinct()
+    compared = met.join(sets.select(F.col("id").alias("left_id"), F.col("spots").alias("left_spots")), "left_id")
+    compared = compared.join(sets.select(F.col("id").alias("right_id"), F.col("spots").alias("right_spots")), "right_id")
+    pairs = compared.select("left_id", "right_id", likeness(F.col("left_spots"), F.col("right_spots")).alias("likeness"))
+    return members.select("doc_id", "same_as"), pairs.filter(F.col("likeness") >= least)
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the document with the next smaller ``doc_id``; the last one is followed by the first.
 

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tagpulse.llm.spot_signatures import fingerprint, likeness, with_next, with_signatures
+from tagpulse.llm.spot_signatures import fingerprint, likeness, similar_texts, with_next, with_signatures
 
 
 def test_chains_follow_common_words(make_docs):
@@ -40,3 +40,27 @@ def test_next_document(spark, odd_docs, no_docs):
         assert {row.doc_id: row.next_text for row in with_next(docs, ["text"]).collect()} == {i: f"t{n}" for i, n in expected.items()}
     assert with_next(odd_docs, ["text"]).count() == odd_docs.count()
     assert with_next(no_docs, ["text"]).count() == 0
+
+
+def test_similar_texts_match_brute_force(make_docs, odd_docs, no_docs):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(12):
+        words = [f"the w{rng.randrange(10_000)} x{rng.randrange(50)}" for _ in range(rng.randrange(5, 60))]
+        texts.append(" ".join(words))
+        for edits in (0, 1, 3, 8):
+            changed = [f"the new{rng.randrange(99)}" if rng.random() < edits / len(words) else word for word in words]
+            texts.append(" ".join(changed[: rng.randrange(len(words) * 3 // 4, len(words) + 1)] if edits else words))
+    docs = make_docs([*texts, "", None])
+    sets = {row.doc_id: frozenset(row.spots) for row in with_signatures(docs, "text", "spots").collect()}
+    first = {}
+    for doc_id in sorted(sets):
+        first.setdefault(sets[doc_id], doc_id)
+    for least in (0.5, 0.8):
+        members, pairs = similar_texts(docs, least)
+        assert dict(map(tuple, members.collect())) == {doc_id: first[spots] for doc_id, spots in sets.items()}
+        expected = {frozenset((i, j)) for a, i in first.items() for b, j in first.items() if i < j and len(a & b) >= least * len(a | b)}
+        rows = pairs.collect()
+        assert expected and len(rows) == len(expected) and {frozenset(row[:2]) for row in rows} == expected
+    assert similar_texts(odd_docs)[0].count() == 7
+    assert similar_texts(no_docs)[1].count() == 0
