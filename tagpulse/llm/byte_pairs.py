@@ -16,7 +16,6 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +154,22 @@ def join_chunks(text: str, chunks: list[tuple[int, int, np.ndarray]]) -> np.ndar
     return settled[1:]
 
 
+def distinct_chunks(keyed: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
+    """Overlapping chunks of each distinct text, however many rows share its ``row_key``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1):
+            row = batch.to_pylist()[0]
+            text, key = row["text"], row["row_key"]
+            for number, start in enumerate(range(0, len(text), chunk_chars)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key]), pa.array([number], pa.int32()), pa.array([text[start : start + chunk_chars + overlap]])],
+                    names=["row_key", "chunk", "piece"],
+                )
+
+    return keyed.select("row_key", "text").dropDuplicates(["row_key"]).mapInArrow(cut, "row_key string, chunk int, piece string")
+
+
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars: int = 65_536, overlap: int = 1_024) -> DataFrame:
     """All columns of ``docs`` with ``ids``, the byte-level BPE ids of ``text``.
 
@@ -178,16 +193,6 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
 
     short = docs.filter(~is_long).mapInArrow(encode, schema)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            row = batch.to_pylist()[0]
-            text, key = row["text"], row["row_key"]
-            for number, start in enumerate(range(0, len(text), chunk_chars)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key]), pa.array([number], pa.int32()), pa.array([text[start : start + chunk_chars + overlap]])],
-                    names=["row_key", "chunk", "piece"],
-                )
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 16):
             ends = [piece_ends(text).astype("<i8").tobytes() for text in batch.column("piece").to_pylist()]
@@ -196,7 +201,6 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
     def join(table: pa.Table) -> pa.Table:
         ids = piece_ids(ranks.value)
         rows = sorted(table.to_pylist(), key=lambda row: row["chunk"])
-        rows = [next(copies) for _, copies in groupby(rows, key=lambda row: row["chunk"])]
         text = "".join(row["piece"][:chunk_chars] for row in rows)
         chunks = []
         for row in rows:
@@ -208,8 +212,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
     # Equal long texts share a key, are encoded once and rejoin all their rows.
     keyed = docs.filter(is_long).withColumn("row_key", F.sha2("text", 256))
     long_ids = (
-        keyed.select("row_key", "text")
-        .mapInArrow(cut, "row_key string, chunk int, piece string")
+        distinct_chunks(keyed, chunk_chars, overlap)
         .repartition("row_key", "chunk")
         .mapInArrow(split, "row_key string, chunk int, piece string, ends binary")
         .groupBy("row_key")

@@ -3,9 +3,10 @@ import random
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from tagpulse.llm import byte_pairs
-from tagpulse.llm.byte_pairs import decode_documents, encode_documents
+from tagpulse.llm.byte_pairs import decode_documents, distinct_chunks, encode_documents
 
 PIECES = ["don't", " ", "  ", "\n\n", "x" * 90, "été", "'", "re", "123", "!?", " 　 ", "漢字", "\U0001f600", "\U00031350", "\t", "a b"]
 
@@ -28,6 +29,16 @@ def test_short_and_chunked_texts_match_the_whole_text_encoding(make_docs):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_copies_of_a_long_text_are_cut_once(make_docs):
+    text = "".join(random.Random(2).choices(PIECES, k=100))
+    docs = make_docs([text] * 50 + [text + "!"])
+    chunks = distinct_chunks(docs.withColumn("row_key", F.sha2("text", 256)), 64, 16)
+    assert chunks.count() == -(-len(text) // 64) + -(-(len(text) + 1) // 64)
+    rows = encode_documents(docs, chunk_chars=64, overlap=16).collect()
+    assert len(rows) == 51
+    assert all(np.frombuffer(row.ids, "<u4").tolist() == expected(row.text) for row in rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     encoded = encode_documents(odd_docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), chunk_chars=500)
     assert encoded.columns == [*odd_docs.columns, "ids"]
