@@ -35,6 +35,8 @@ TOLERANCE = 1e-6
 STEP = 16
 CHUNK = 256
 COLUMNS = 1 << 15
+UNIT_BYTES = 8 << 20
+"""Signatures or shingle sets that small groups bring into one unit, on average at most."""
 
 SALTS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
 
@@ -97,13 +99,15 @@ def stars(count: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     return linked, root[linked]
 
 
-def squares(members: DataFrame, group: str, size: str) -> DataFrame:
+def squares(members: DataFrame, group: str, size: str, total: int) -> DataFrame:
     """Deal the members of groups into units of bounded work: ``unit``, ``side`` (0 both, 1 left, 2 right).
 
-    Small groups share units. A group of more than CHUNK members is cut into
+    Small groups share units, whose number grows with ``total``, the bytes that
+    all members hold at most. A group of more than CHUNK members is cut into
     chunks, and each pair of chunks is a unit.
     """
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    units = max(4 * tasks, total // UNIT_BYTES + 1)
     chunks = F.ceil(F.col(size) / CHUNK).cast("int")
     mine = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
 
@@ -111,7 +115,7 @@ def squares(members: DataFrame, group: str, size: str) -> DataFrame:
         unit = F.xxhash64(F.col(group), F.least(mine, other), F.greatest(mine, other))
         return F.struct(unit.alias("unit"), F.when(mine == other, 0).when(mine < other, 1).otherwise(2).alias("side"))
 
-    alone = F.array(F.struct(F.pmod(F.xxhash64(group), F.lit(4 * tasks)).alias("unit"), F.lit(0).alias("side")))
+    alone = F.array(F.struct(F.pmod(F.xxhash64(group), F.lit(units)).alias("unit"), F.lit(0).alias("side")))
     places = F.when(chunks <= 1, alone).otherwise(F.transform(F.sequence(F.lit(0), chunks - 1), pair))
     return members.withColumn("place", F.explode(places)).select("*", "place.unit", "place.side").drop("place")
 
@@ -162,7 +166,7 @@ def connect(edges: DataFrame) -> DataFrame:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document with words: a key of its shingle set, its signature (low bytes) and its bands."""
+    """Per document with words: a key of its shingle set and the set's size, its signature (low bytes) and its bands."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -174,13 +178,15 @@ def describe(docs: DataFrame) -> DataFrame:
                 values, packed = signature(members), members.tobytes()
                 bands = [xxh3_64_intdigest(band.tobytes(), i) - (1 << 63) for i, band in enumerate(values.reshape(BANDS, ROWS))]
                 key = [xxh3_64_intdigest(packed, seed) - (1 << 63) for seed in (0, 1)]
-                rows.append({"doc_id": doc_id, "key": key, "signature": values.astype(np.uint8).tobytes(), "bands": bands})
+                rows.append({"doc_id": doc_id, "key": key, "signature": values.astype(np.uint8).tobytes(), "bands": bands, "set_bytes": len(packed)})
             yield pa.RecordBatch.from_pylist(rows, schema=DESCRIBED)
 
-    return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(work, "doc_id long, key array<long>, signature binary, bands array<long>")
+    return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(work, "doc_id long, key array<long>, signature binary, bands array<long>, set_bytes long")
 
 
-DESCRIBED = pa.schema([("doc_id", pa.int64()), ("key", pa.list_(pa.int64())), ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
+DESCRIBED = pa.schema(
+    [("doc_id", pa.int64()), ("key", pa.list_(pa.int64())), ("signature", pa.binary()), ("bands", pa.list_(pa.int64())), ("set_bytes", pa.int64())]
+)
 
 
 def candidate_edges(classes: DataFrame) -> DataFrame:
@@ -203,7 +209,8 @@ def candidate_edges(classes: DataFrame) -> DataFrame:
             rights.append(root)
         return pa.table({"a": distinct[np.concatenate(lefts)], "b": distinct[np.concatenate(rights)]})
 
-    return squares(members, "bucket", "count").groupBy("unit").applyInArrow(compare, "a long, b long")
+    total = classes.count() * BANDS * BANDS * ROWS  # a signature for each band
+    return squares(members, "bucket", "count", total).groupBy("unit").applyInArrow(compare, "a long, b long")
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -258,7 +265,8 @@ def exact_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             edge[linked] = root
         return pa.table({"doc_id": ids, "links": links, "b": ids[edge]})
 
-    return squares(members, "root", "count").groupBy("unit").applyInArrow(compare, "doc_id long, links long, b long")
+    total = clusters.agg(F.sum("set_bytes")).first()[0] or 0
+    return squares(members, "root", "count", total).groupBy("unit").applyInArrow(compare, "doc_id long, links long, b long")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -272,11 +280,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     described = written(describe(in_small_batches(docs)), "signatures")
     grouped = described.groupBy("key").agg(F.min("doc_id").alias("same_as"), F.count("*").alias("copies"))
     classes = written(
-        described.join(grouped, "key").filter("doc_id = same_as").dropDuplicates(["doc_id"]).select("doc_id", "copies", "signature", "bands"), "classes"
+        described.join(grouped, "key").filter("doc_id = same_as").dropDuplicates(["doc_id"]).select("doc_id", "copies", "signature", "bands", "set_bytes"), "classes"
     )
     clusters = connect(candidate_edges(classes))
     every = clusters.unionByName(clusters.select(F.col("root").alias("doc_id"), "root").distinct())
-    every = written(every.join(classes.select("doc_id", "copies"), "doc_id"), "clusters")
+    every = written(every.join(classes.select("doc_id", "copies", "set_bytes"), "doc_id"), "clusters")
     links = written(exact_links(docs, every), "links")
     groups = connect(links.select(F.col("doc_id").alias("a"), "b"))
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("links"))

@@ -46,6 +46,24 @@ def test_matches_brute_force(make_docs, sentence, monkeypatch, chunk):
     assert len(rows) == len(texts)
 
 
+def test_units_stay_small_as_the_input_grows(make_docs, sentence, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "UNIT_BYTES", 2_000, raising=False)
+    dealt, squares = [], near_duplicates.squares
+
+    def keep(*args):
+        dealt.append(squares(*args))
+        return dealt[-1]
+
+    monkeypatch.setattr(near_duplicates, "squares", keep)
+    rng = random.Random(4)
+    texts = [sentence(rng, 100, 5_000) for _ in range(600)]
+    rows = group_near_duplicates(make_docs([text + end for text in texts for end in ("", " end")])).collect()
+    assert {(row.class_id, row.n_links) for row in rows} == {(2 * i, 1) for i in range(600)}
+    # About 100 shingles of 8 bytes a document: two or three documents fill a unit.
+    sizes = [row["count"] for row in dealt[1].groupBy("unit").count().collect()]
+    assert sum(sizes) == 1_200 and max(sizes) <= 20
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = group_near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
