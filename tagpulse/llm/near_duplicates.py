@@ -300,7 +300,23 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return found.unionByName(alone.select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("same_as"), F.lit(0).cast("long").alias("n_links")))
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for each row (``row_id_``); rows that repeat an id and its text count once.
+
+    That is ``doc_id`` where there is one. Rows without an id, and further texts
+    under the same id, get one made from their text, above all usual ids.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row_id_", F.col("doc_id"))
+    rows = written(docs.dropDuplicates(["doc_id", "text"]).withColumn("text_key_", F.xxhash64("doc_id", "text")), "distinct-rows")
+    firsts = rows.filter("doc_id is not null").groupBy("doc_id").agg(F.min("text_key_").alias("first_"))
+    made = F.shiftrightunsigned("text_key_", 2) + F.lit(1 << 62)
+    return rows.join(firsts, "doc_id", "left").withColumn("row_id_", F.when(F.col("text_key_") == F.col("first_"), F.col("doc_id")).otherwise(made))
+
+
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest id stays."""
-    extra = group_near_duplicates(docs).filter("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without near-duplicates: of each group the document with the smallest id stays, or one without an id if none has any."""
+    rows = with_row_ids(docs)
+    groups = group_near_duplicates(rows.select(F.col("row_id_").alias("doc_id"), "text"))
+    extra = groups.filter("doc_id <> class_id").select(F.col("doc_id").alias("row_id_")).distinct()
+    return rows.join(extra, "row_id_", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -69,5 +69,15 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count()
     assert sorted(row.n_links for row in rows)[-2:] == [1, 1]
     assert one_per_group(odd_docs).columns == odd_docs.columns
-    assert one_per_group(odd_docs).count() == odd_docs.count()
+    assert sorted(row.doc_id or 0 for row in one_per_group(odd_docs).collect()) == list(range(8))
     assert group_near_duplicates(no_docs).count() == 0
+
+
+def test_one_row_stays_of_repeated_ids_and_rows_without_id(spark, sentence):
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 100, 5_000) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a + " end"), (None, b), (None, b), (None, b + " end"), (3, c), (3, d), (4, d)]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    assert (1, a) in kept and (3, c) in kept
+    assert {row.text.removesuffix(" end") for row in kept} == {a, b, c, d}
