@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tagpulse.llm import training_order
 from tagpulse.llm.byte_pairs import decode_documents, encode_documents
 from tagpulse.llm.hidden_states import score_texts
+from tagpulse.llm.language_profiles import identify_languages, learn_profiles
 from tagpulse.llm.mixing import mix_sources
 from tagpulse.llm.near_duplicates import group_near_duplicates
 from tagpulse.llm.quality_rules import judge_quality
 from tagpulse.llm.repeated_spans import remove_repeated_spans
+from tagpulse.llm.repeating_runs import collapse_runs
 from tagpulse.llm.rule_ensemble import score_quality
+from tagpulse.llm.source_divergence import source_divergence
 from tagpulse.llm.spot_signatures import fingerprint, likeness, with_next, with_signatures
 from tagpulse.llm.tables import fold
 from tagpulse.llm.toxicity import score_toxicity
@@ -28,6 +31,11 @@ def sha256(data: Column) -> Column:
     return F.sha2(data, 256)
 
 
+def spaced_once(text: Column) -> Column:
+    """The words of a text joined by single spaces."""
+    return F.trim(F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", " "))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each text is under a hidden Markov model learned from four fifths of the documents."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -58,8 +66,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each text without the passages that an earlier document has."""
     kept = remove_repeated_spans(load(spark, data_dir, "documents").select("doc_id", "text"))
-    words = F.trim(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " "))
-    return kept.select("doc_id", "n_words", "n_removed", sha256(words).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", sha256(spaced_once(F.col("text"))).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +119,35 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(decoded: DataFrame) -> DataFrame:
     count = (F.octet_length("ids") / 4).cast("long")
     return decoded.select("doc_id", count.alias("n_tokens"), sha256(F.col("ids")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How each text repeats itself: the number of runs, the longest one, and digests of all runs and of what is left."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.col3")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", length * 1000, period).alias("exponent_milli"),
+        sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        sha256(spaced_once(F.col("text"))).alias("collapsed_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their use of words, and which words set each apart."""
+    return source_divergence(load(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each text, learned from the documents outside the held-out fifth."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    found = identify_languages(docs.drop("lang"), learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
