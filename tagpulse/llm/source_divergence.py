@@ -63,9 +63,12 @@ def count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def term_uses(docs: DataFrame) -> DataFrame:
     """``lang, source, term, documents, times``: how many documents of each source hold a term, and how often."""
-    # Copies are counted before any text moves, so a text with very many copies is sent once per task.
-    copies = docs.groupBy("lang", "text", "source").agg(F.count("*").alias("copies"))
-    distinct = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("held"))
+    # Copies are counted by digest and texts reduced to one per digest in each task, so a text
+    # moves once at most per task, however many copies there are.
+    keyed = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    copies = keyed.groupBy("lang", "digest", "source").agg(F.count("*").alias("copies"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("held"))
+    distinct = keyed.groupBy("lang", "digest").agg(F.first("text").alias("text")).join(copies, ["lang", "digest"]).drop("digest")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,11 +102,11 @@ def source_divergence(docs: DataFrame, fewest_documents: int = FEWEST_DOCUMENTS,
     for each pair of sources of a language, so its size grows with their square.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    uses = written(term_uses(docs), "divergence-uses")
-    kept = uses.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("lang_times"))
-    kept = kept.where(F.col("documents") >= fewest_documents).drop("documents")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_times").alias("lang_total"))
-    used = written(uses.drop("documents").join(kept, ["lang", "term"]), "divergence-terms")
+    # A term has one row per source here, so these windows are no longer than a language has sources.
+    term = Window.partitionBy("lang", "term")
+    uses = term_uses(docs).withColumns({"in_documents": F.sum("documents").over(term), "lang_times": F.sum("times").over(term), "first": F.min("source").over(term)})
+    used = written(uses.where(F.col("in_documents") >= fewest_documents).drop("documents", "in_documents"), "divergence-terms")
+    langs = used.groupBy("lang").agg(F.count_if(F.col("source") == F.col("first")).alias("n_terms"), F.sum("times").alias("lang_total"))
 
     totals = used.groupBy("lang", "source").agg(F.sum("times").alias("total"), F.count("*").alias("n_used"))
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0)
