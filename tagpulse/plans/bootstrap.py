@@ -6,11 +6,13 @@ One run writes, under fresh folders of a ``StateStore``:
 * ``stats``      - per-tag-set totals, upserted into the latest stored version
   (keys the history produces are replaced, all others kept);
 * ``profiles``   - per-answerer tag sets, upserted by ``user_id``;
-* pending questions as post-log text, one folder per batch, readable by the
+* the ledger of posts (``tagpulse.sources.ledger``), from which the periodic job
+  continues: repeated posts count once, and later answers reach old questions;
+* open questions as post-log text, one folder per batch, readable by the
   post-log reader.
 
 Everything is committed after all files are written. The history's responses
-are checkpointed once because three outputs read them.
+are checkpointed once because several outputs read them.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from tagpulse.operators import stats as S
 from tagpulse.operators.walk import batch_calendar
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
-from tagpulse.sources.post_log import format_post_line, write_post_log_text
+from tagpulse.sources.ledger import FOLDERS, closing_tables, seen_posts
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
 from tagpulse.sources.tables import STATE_FIELDS
-from tagpulse.plans.update import STATS_SCHEMA
+from tagpulse.plans.update import STATS_SCHEMA, write_pending
 
 PROFILES_SCHEMA = "user_id bigint, tag_keys array<string>, n_tag_keys bigint"
 
@@ -56,13 +58,20 @@ def run_bootstrap(spark: SparkSession, posts: DataFrame, store: StateStore) -> i
 
     run_id = store.new_run_id()
     v = F.lit(version).cast("long").alias(VERSION_COLUMN)
-    store.write("quarantine", P.invalid_posts(posts).select("*", v), run_id)
-    store.write("stats", stats.select("tag_key", *STATE_FIELDS, v), run_id)
-    store.write("profiles", profiles.select("user_id", "tag_keys", "n_tag_keys", v), run_id)
-    pending = R.pending_questions(posts, responses)
-    pending = pending.withColumn("parent_id", F.lit(None).cast("bigint"))
-    write_post_log_text(format_post_line(pending), f"{store.root}/pending_text/run={run_id}")
-    store.commit([(k, version) for k in ("quarantine", "stats", "profiles")], run_id)
+    firsts = P.dedupe_posts(posts)
+    seen = seen_posts(firsts).withColumn(VERSION_COLUMN, v)
+    outputs = {
+        "quarantine": P.invalid_posts(posts).select("*", v),
+        "stats": stats.select("tag_key", *STATE_FIELDS, v),
+        "profiles": profiles.select("user_id", "tag_keys", "n_tag_keys", v),
+        "seen": seen,
+        **closing_tables(seen, responses.where("is_answered").select("question_id", v)),
+    }
+    store.write_all(outputs, run_id, **FOLDERS)
+    waiting = responses.where(~F.col("is_answered")).select("question_id", "tag_key", "asked_at")
+    waiting = waiting.join(firsts.select(F.col("post_id").alias("question_id"), "user_id", F.col("batch_end").alias("first_batch")), "question_id")
+    texts = write_pending(store, waiting.withColumn(VERSION_COLUMN, v), run_id)
+    store.commit([(kind, version) for kind in outputs] + texts, run_id)
     return version
 
 

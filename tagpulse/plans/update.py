@@ -1,19 +1,20 @@
 """The periodic update job: fold daily batches into versioned statistics.
 
-State lives in a ``StateStore``. For every batch end ``b`` a run writes:
+State lives in a ``StateStore``, shared with the bootstrap job. For every batch
+end ``b`` a run writes:
 
-* ``stats``   - the full statistics after ``b`` (tag_key + five counters);
-* ``pending`` - questions still open after ``b`` (the next run's carried input);
-* ``slots``   - the slot counters of ``b`` (in time, missed), keyed by slot end;
-* ``seen``    - ids of posts first seen at ``b`` (with answer attributes), so a
-  copy of an old post arriving later is neither a new question nor judged by
-  its late copy.
+* ``stats`` - the full statistics after ``b`` (tag_key + five counters);
+* ``slots`` - the slot counters of ``b`` (in time, missed), keyed by slot end;
+* what the ledger of posts needs (``tagpulse.sources.ledger``): the posts first
+  seen at ``b`` and the questions answered at ``b``. So the questions open after
+  any batch can be told, but each is stored once, however long it stays open.
 
 A run starts from the latest complete ``stats`` version before its first
 batch (or from the given prior statistics), so rerunning a batch starts from
-the version before it and yields the same versions. All batches of a run are
-computed together as set operations (no loop over batches) and committed
-after every file is written.
+the version before it and yields the same versions. Of the past it reads only
+the posts that its batches repeat or answer, and the questions asked within the
+last period. All batches of a run are computed together as set operations (no
+loop over batches) and committed after every file is written.
 """
 
 from __future__ import annotations
@@ -23,17 +24,16 @@ from pyspark.sql import functions as F
 
 from tagpulse import DAY_SECONDS, SLA_MS
 from tagpulse.operators import walk as W
-from tagpulse.operators.posts import dedupe_posts, is_valid_answer, is_valid_question
+from tagpulse.operators.posts import dedupe_posts
 from tagpulse.operators.stats import sum_states
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
+from tagpulse.sources.ledger import FOLDERS, KINDS, SEEN_SCHEMA, PostLedger, as_questions, closing_tables, seen_posts
+from tagpulse.sources.post_log import pending_lines, read_pending_lines, read_post_log_text, write_post_log_text
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
 from tagpulse.sources.tables import STATE_FIELDS
-from tagpulse.functions.keys import tag_key
 
-PENDING_SCHEMA = "question_id bigint, tag_key string, asked_at timestamp, tags array<string>, user_id bigint, first_batch timestamp"
 SLOTS_SCHEMA = "tag_key string, in_time bigint, missed bigint"
-SEEN_SCHEMA = "post_id bigint, answer_parent bigint, answered_at timestamp"
 STATS_SCHEMA = "tag_key string, " + ", ".join(f"{c} bigint" for c in STATE_FIELDS)
 
 
@@ -49,62 +49,60 @@ def apply_batches(
     window_s: int = W.WINDOW_SECONDS,
     period_s: int = DAY_SECONDS,
     sla_ms: int = SLA_MS,
+    pending_text: bool = False,
 ) -> list[int]:
-    """Apply every batch in ``posts`` after the latest version before them; return the versions written."""
+    """Apply every batch in ``posts`` after the latest version before them; return the versions written.
+
+    By default the ledger finds the open questions that matter to the batches.
+    With ``pending_text``, open questions travel as post-log text instead: those
+    left by the batch before this run are read back, and those open after each
+    batch of it are written.
+    """
     calendar = W.batch_calendar(posts)
-    if not calendar:
+    v0 = store.latest_before("stats", calendar[0]) if calendar else None
+    versions = [b for b in calendar if v0 is None or b > v0]
+    if not versions:
         return []
-    v0 = store.latest_before("stats", calendar[0])
+    run_id = store.new_run_id()
+
+    # Posts first seen in this run decide their own validity; for older ids the ledger does.
+    arrived = posts if v0 is None else posts.where(F.unix_micros("batch_end") > F.lit(v0))
+    fresh, known = seen_posts(dedupe_posts(arrived)), None
     if v0 is None:
         start = prior_state.select("tag_key", *STATE_FIELDS)
-        pending = spark.createDataFrame([], PENDING_SCHEMA)
-        seen = spark.createDataFrame([], SEEN_SCHEMA)
-        old_slot_ends: list[int] = []
-        new_posts = posts
     else:
         start = store.read("stats", v0, STATS_SCHEMA).drop(VERSION_COLUMN)
-        pending = store.read_many("pending", [v0], PENDING_SCHEMA).drop(VERSION_COLUMN)
-        seen = store.read_many("seen", [v for v in store.versions("seen") if v <= v0], SEEN_SCHEMA).drop(VERSION_COLUMN)
-        old_slot_ends = [s for s in store.versions("slots") if v0 - window_s * 1_000_000 < s <= v0]
-        new_posts = posts.where(F.unix_micros("batch_end") > F.lit(v0))
-    versions = [b for b in calendar if v0 is None or b > v0]
-    if not versions:
-        return []
-
-    # Posts first seen in this run decide their own validity; older ids come from the ledger.
-    fresh = dedupe_posts(new_posts).join(seen.select("post_id"), "post_id", "left_anti")
-    fresh_questions = fresh.where(is_valid_question()).select(
-        F.col("post_id").alias("question_id"),
-        tag_key("tags").alias("tag_key"),
-        F.col("created_at").alias("asked_at"),
-        "tags",
-        "user_id",
-        F.col("batch_end").alias("first_batch"),
+        ledger = PostLedger(store, v0)
+        known = ledger.posts(arrived, "post_id")
+        fresh = fresh.join(known.select("post_id"), "post_id", "left_anti")
+    store.write("seen", fresh, run_id, FOLDERS["seen"])
+    fresh = store.read_run("seen", run_id, SEEN_SCHEMA, f", {FOLDERS['seen']} bigint")
+    answers = (fresh if known is None else fresh.unionByName(known)).where(F.col("parent_id").isNotNull())
+    deliveries = arrived.select("post_id", "batch_end").distinct().join(answers, "post_id").select(
+        F.col("post_id").alias("answer_id"), "parent_id", F.col("created_at").alias("answered_at"), "batch_end"
     )
-    questions = pending.unionByName(fresh_questions)
-    fresh_ledger = fresh.select(
-        "post_id",
-        F.when(is_valid_answer(), F.col("parent_id")).alias("answer_parent"),
-        F.when(is_valid_answer(), F.col("created_at")).alias("answered_at"),
-        "batch_end",
-    )
-    answer_attrs = fresh_ledger.drop("batch_end").unionByName(seen).where(F.col("answer_parent").isNotNull())
-    arrivals = new_posts.select("post_id", "batch_end").distinct()
-    deliveries = arrivals.join(answer_attrs, "post_id").select(
-        F.col("post_id").alias("answer_id"), F.col("answer_parent").alias("parent_id"), "answered_at", "batch_end"
-    )
-
-    walk = W.walk_responses(questions, deliveries, carry=("tags", "user_id"))
-    walk = walk.checkpoint(eager=True)
+    questions = as_questions(fresh).drop("ids").withColumn("first_batch", F.timestamp_micros(VERSION_COLUMN)).drop(VERSION_COLUMN)
+    if v0 is not None:
+        if pending_text:
+            waiting = read_pending(store, v0)
+        else:
+            waiting = ledger.open_questions(deliveries, versions[0] - period_s * 1_000_000, versions[-1])
+            waiting = waiting.withColumn("first_batch", F.timestamp_micros(F.lit(v0)))
+        questions = questions.unionByName(waiting)
+
+    walk = W.walk_responses(questions, deliveries, carry=("user_id",)).checkpoint(eager=True)
     batches = W.calendar_frame(spark, versions).select("batch_end")
     lifetime = W.lifetime_delta(walk)
     if v0 is not None:
         lifetime = lifetime.where(F.unix_micros("slot_end") > F.lit(v0))
-    new_slots = W.slot_counts(walk, batches, sla_ms, period_s)
+    store.write("slots", W.slot_counts(walk, batches, sla_ms, period_s).withColumn(VERSION_COLUMN, _us("slot_end")).drop("slot_end"), run_id)
 
-    old_slots = store.read_many("slots", old_slot_ends, SLOTS_SCHEMA).select(
-        F.timestamp_micros(F.col(VERSION_COLUMN)).alias("slot_end"), "tag_key", "in_time", "missed"
-    )
+    def by_slot(slots: DataFrame) -> DataFrame:
+        return slots.select(F.timestamp_micros(F.col(VERSION_COLUMN)).alias("slot_end"), "tag_key", "in_time", "missed")
+
+    new_slots = by_slot(store.read_run("slots", run_id, SLOTS_SCHEMA))
+    old_slot_ends = [] if v0 is None else [s for s in store.versions("slots") if v0 - window_s * 1_000_000 < s <= v0]
+    old_slots = by_slot(store.read_many("slots", old_slot_ends, SLOTS_SCHEMA))
     held = old_slots.groupBy("tag_key").agg(
         (-F.sum("in_time")).alias("window_in_time"), (-F.sum("missed")).alias("window_missed")
     )
@@ -114,31 +112,40 @@ def apply_batches(
     firsts = new_slots.groupBy("tag_key").agg(F.min("slot_end").alias("slot_end"))
     history = W.state_history(spark, base, lifetime, windows, firsts, versions)
 
-    cal = W.calendar_frame(spark, versions)
-    start_ord = F.coalesce(F.col("_fo"), F.lit(0))
-    end_ord = F.coalesce(F.col("_ao") - 1, F.lit(len(versions) - 1))
-    open_rows = (
-        walk.join(F.broadcast(cal.select(F.col("batch_end").alias("first_batch"), F.col("ordinal").alias("_fo"))), "first_batch", "left")
-        .join(F.broadcast(cal.select(F.col("batch_end").alias("answered_batch"), F.col("ordinal").alias("_ao"))), "answered_batch", "left")
-        .where(start_ord <= end_ord)
-        .select(
-            "question_id", "tag_key", "asked_at", "tags", "user_id", "first_batch",
-            F.explode(F.sequence(start_ord, end_ord)).alias("ordinal"),
-        )
-        .join(F.broadcast(cal), "ordinal")
-        .select("question_id", "tag_key", "asked_at", "tags", "user_id", "first_batch", _us("batch_end").alias(VERSION_COLUMN))
-    )
-
-    run_id = store.new_run_id()
-    store.write("stats", history.select("tag_key", *STATE_FIELDS, _us("version").alias(VERSION_COLUMN)), run_id)
-    store.write("pending", open_rows, run_id)
-    store.write("slots", new_slots.select("tag_key", "in_time", "missed", _us("slot_end").alias(VERSION_COLUMN)), run_id)
-    store.write("seen", fresh_ledger.select("post_id", "answer_parent", "answered_at", _us("batch_end").alias(VERSION_COLUMN)), run_id)
-    entries = [(kind, v) for v in versions for kind in ("stats", "pending", "slots", "seen")]
-    store.commit(entries, run_id)
+    answered = walk.where(F.col("answered_batch").isNotNull()).select("question_id", _us("answered_batch").alias(VERSION_COLUMN))
+    stats = history.select("tag_key", *STATE_FIELDS, _us("version").alias(VERSION_COLUMN))
+    store.write_all({"stats": stats, **closing_tables(fresh, answered)}, run_id, **FOLDERS)
+    texts = write_pending(store, open_after_each(spark, walk, versions), run_id) if pending_text else []
+    store.commit([(kind, v) for v in versions for kind in ("stats", "slots", *KINDS)] + texts, run_id)
     return versions
 
 
+def open_after_each(spark: SparkSession, walk: DataFrame, versions: list[int]) -> DataFrame:
+    """The questions of a run once for each batch (``v``) after which they were open."""
+    batches = W.calendar_frame(spark, versions)
+    opened = F.broadcast(batches.select(F.col("batch_end").alias("first_batch"), F.col("ordinal").alias("opened")))
+    closed = F.broadcast(batches.select(F.col("batch_end").alias("answered_batch"), F.col("ordinal").alias("closed")))
+    first, last = F.coalesce("opened", F.lit(0)), F.coalesce(F.col("closed") - 1, F.lit(len(versions) - 1))
+    held = walk.join(opened, "first_batch", "left").join(closed, "answered_batch", "left").where(first <= last)
+    after = F.element_at(F.array(*map(F.lit, versions)), F.explode(F.sequence(first, last)) + 1)
+    return held.select("question_id", "tag_key", "asked_at", "user_id", "first_batch", after.alias(VERSION_COLUMN))
+
+
+def write_pending(store: StateStore, questions: DataFrame, run_id: str) -> list[tuple[str, int]]:
+    """Write open questions (with ``v``) as post-log text; return the commit entries of versions that have any."""
+    path = store.run_path("pending_text", run_id)
+    write_post_log_text(pending_lines(questions, keep=(VERSION_COLUMN,)), path)
+    return [("pending_text", row[0]) for row in questions.select(VERSION_COLUMN).distinct().collect()]
+
+
+def read_pending(store: StateStore, version: int) -> DataFrame:
+    """The questions that were open after a version, from the text its run wrote."""
+    run_id = store.versions("stats")[version]
+    if store.versions("pending_text").get(version) != run_id:
+        return read_pending_lines(store.spark.createDataFrame([], "file_name string, line string"))
+    return read_pending_lines(read_post_log_text(store.spark, f"{store.run_path('pending_text', run_id)}/{VERSION_COLUMN}={version}"))
+
+
 def read_versions(store: StateStore, versions: list[int]) -> DataFrame:
     """Stored statistics of the given versions, with ``version`` as a timestamp."""
     df = store.read_many("stats", versions, STATS_SCHEMA)

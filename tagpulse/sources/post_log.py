@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.keys import KEY_SEP, trim_ws
+from tagpulse.functions.keys import KEY_SEP, WHITE_SPACE, key_from_parts, trim_ws
 from tagpulse.functions.times import format_log_time, parse_log_time
 
 POSTS_SCHEMA = (
@@ -113,9 +113,45 @@ def format_post_line(posts: DataFrame, batch_col: str = "batch_end", keep: tuple
     )
 
 
+def pending_lines(questions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Open questions as ``(slot_name, line)`` after the columns of ``keep``, in a form that keeps each tag key.
+
+    The tags of a line are the parts of the key. A part that a plain line would
+    change (outer white space, a separator, a line end) is percent-encoded, and
+    so is any with a '%'; every reader of the post log accepts such lines.
+    """
+    parts = F.split("tag_key", KEY_SEP, -1)
+    parts = F.when(key_from_parts(parts) == F.col("tag_key"), parts).otherwise(F.array("tag_key"))
+    fragile = rf"^{WHITE_SPACE}|{WHITE_SPACE}$|[%,;\r\n]"
+    tags = F.transform(parts, lambda tag: F.when(tag.rlike(fragile), F.replace(F.url_encode(tag), F.lit("+"), F.lit("%20"))).otherwise(tag))
+    posts = questions.select(
+        F.col("question_id").alias("post_id"),
+        F.lit(0).alias("post_type"),
+        F.lit(None).cast("bigint").alias("parent_id"),
+        F.col("asked_at").alias("created_at"),
+        tags.alias("tags"),
+        "user_id",
+        "first_batch",
+        *keep,
+    )
+    return format_post_line(posts, "first_batch", keep)
+
+
+def read_pending_lines(lines: DataFrame) -> DataFrame:
+    """Open questions (``question_id, tag_key, asked_at, user_id, first_batch``) from lines of ``pending_lines``."""
+    posts, _ = parse_post_lines(lines)
+    tags = F.transform("tags", lambda tag: F.when(tag.contains("%"), F.url_decode(tag)).otherwise(tag))
+    key = F.when(F.size(tags) == 1, tags[0]).otherwise(key_from_parts(tags))
+    return posts.select(F.col("post_id").alias("question_id"), key.alias("tag_key"), F.col("created_at").alias("asked_at"), "user_id", F.col("slot_end").alias("first_batch"))
+
+
 def write_post_log_text(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``(slot_name, line)`` rows as text, one folder per slot name; a large slot gets several files."""
-    (lines.hint("rebalance", F.col("slot_name")).write.mode(mode).partitionBy("slot_name").text(path))
+    """Write ``(slot_name, line)`` rows as text, one folder per slot name; a large slot gets several files.
+
+    Any further columns become folders above those.
+    """
+    folders = [c for c in lines.columns if c not in ("slot_name", "line")] + ["slot_name"]
+    lines.hint("rebalance", *map(F.col, folders)).write.mode(mode).partitionBy(*folders).text(path)
 
 
 def daily_lines(posts: DataFrame) -> DataFrame:

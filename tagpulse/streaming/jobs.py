@@ -9,6 +9,8 @@ micro-batch sizes.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -162,7 +164,8 @@ def update_stream(spark: SparkSession, posts: DataFrame, store: StateStore, prio
     def apply(rows: DataFrame, delivery: int) -> None:
         touched = batch_calendar(rows)
         if touched:
-            store.keep_arrivals(delivery, rows.withColumn(VERSION_COLUMN, F.unix_micros("batch_end")))
+            stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+            store.keep_arrivals(stream, delivery, rows.withColumn(VERSION_COLUMN, F.unix_micros("batch_end")))
             apply_batches(spark, store.arrivals(POSTS_SCHEMA, touched[0]), store, prior_state)
 
     return (

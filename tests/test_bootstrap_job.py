@@ -3,14 +3,13 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
+from tagpulse.functions.keys import tag_key
 from tagpulse.operators import graph as G
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
 from tagpulse.plans.bootstrap import PROFILES_SCHEMA, run_bootstrap
-from tagpulse.plans.update import STATS_SCHEMA
+from tagpulse.plans.update import STATS_SCHEMA, read_pending
 from tagpulse.sources import tables
 from tagpulse.sources.post_log import parse_post_lines, read_post_log_text
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
@@ -31,8 +30,8 @@ def test_bootstrap_outputs(spark, data_root):
     assert quarantine.count() == P.invalid_posts(posts).count()
 
     run_id = store.versions("stats")[v]
-    good, _ = parse_post_lines(read_post_log_text(spark, f"{store.root}/pending_text/run={run_id}"))
+    good, _ = parse_post_lines(read_post_log_text(spark, f"{store.run_path('pending_text', run_id)}/v={v}"))
     pending = R.pending_questions(posts, R.question_responses(posts))
-    clean = pending.where(~F.exists("tags", lambda t: t.contains(",") | t.contains(";")))
-    assert good.select("post_id").exceptAll(pending.select("post_id")).count() == 0
-    assert clean.select("post_id").exceptAll(good.select("post_id")).count() == 0
+    assert diff(spark_rows(good.select("post_id")), spark_rows(pending.select("post_id"))) is None
+    expected = pending.select("post_id", tag_key("tags"), "created_at", "user_id", "batch_end")
+    assert diff(spark_rows(read_pending(store, v)), spark_rows(expected)) is None
