@@ -67,11 +67,10 @@ def run_bootstrap(spark: SparkSession, posts: DataFrame, store: StateStore) -> i
         "seen": seen,
         **closing_tables(seen, responses.where("is_answered").select("question_id", v)),
     }
-    store.write_all(outputs, run_id, **FOLDERS)
     waiting = responses.where(~F.col("is_answered")).select("question_id", "tag_key", "asked_at")
     waiting = waiting.join(firsts.select(F.col("post_id").alias("question_id"), "user_id", F.col("batch_end").alias("first_batch")), "question_id")
-    texts = write_pending(store, waiting.withColumn(VERSION_COLUMN, v), run_id)
-    store.commit([(kind, version) for kind in outputs] + texts, run_id)
+    store.write_all(outputs, run_id, lambda: write_pending(store, waiting.withColumn(VERSION_COLUMN, v), run_id), **FOLDERS)
+    store.commit([(kind, version) for kind in (*outputs, "pending_text")], run_id)
     return version
 
 

@@ -29,7 +29,7 @@ from tagpulse.operators.stats import sum_states
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
 from tagpulse.sources.ledger import FOLDERS, KINDS, SEEN_SCHEMA, PostLedger, as_questions, closing_tables, seen_posts
-from tagpulse.sources.post_log import pending_lines, read_pending_lines, read_post_log_text, write_post_log_text
+from tagpulse.sources.post_log import pending_lines, read_pending_lines, write_post_log_text
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
 from tagpulse.sources.tables import STATE_FIELDS
 
@@ -114,9 +114,12 @@ def apply_batches(
 
     answered = walk.where(F.col("answered_batch").isNotNull()).select("question_id", _us("answered_batch").alias(VERSION_COLUMN))
     stats = history.select("tag_key", *STATE_FIELDS, _us("version").alias(VERSION_COLUMN))
-    store.write_all({"stats": stats, **closing_tables(fresh, answered)}, run_id, **FOLDERS)
-    texts = write_pending(store, open_after_each(spark, walk, versions), run_id) if pending_text else []
-    store.commit([(kind, v) for v in versions for kind in ("stats", "slots", *KINDS)] + texts, run_id)
+    kinds, texts = ["stats", "slots", *KINDS], []
+    if pending_text:
+        kinds.append("pending_text")
+        texts.append(lambda: write_pending(store, open_after_each(spark, walk, versions), run_id))
+    store.write_all({"stats": stats, **closing_tables(fresh, answered)}, run_id, *texts, **FOLDERS)
+    store.commit([(kind, v) for v in versions for kind in kinds], run_id)
     return versions
 
 
@@ -127,23 +130,20 @@ def open_after_each(spark: SparkSession, walk: DataFrame, versions: list[int]) -
     closed = F.broadcast(batches.select(F.col("batch_end").alias("answered_batch"), F.col("ordinal").alias("closed")))
     first, last = F.coalesce("opened", F.lit(0)), F.coalesce(F.col("closed") - 1, F.lit(len(versions) - 1))
     held = walk.join(opened, "first_batch", "left").join(closed, "answered_batch", "left").where(first <= last)
-    after = F.element_at(F.array(*map(F.lit, versions)), F.explode(F.sequence(first, last)) + 1)
-    return held.select("question_id", "tag_key", "asked_at", "user_id", "first_batch", after.alias(VERSION_COLUMN))
+    after = F.slice(F.array(*map(F.lit, versions)), first + 1, last - first + 1)
+    return held.select("question_id", "tag_key", "asked_at", "user_id", "first_batch", F.explode(after).alias(VERSION_COLUMN))
 
 
-def write_pending(store: StateStore, questions: DataFrame, run_id: str) -> list[tuple[str, int]]:
-    """Write open questions (with ``v``) as post-log text; return the commit entries of versions that have any."""
-    path = store.run_path("pending_text", run_id)
-    write_post_log_text(pending_lines(questions, keep=(VERSION_COLUMN,)), path)
-    return [("pending_text", row[0]) for row in questions.select(VERSION_COLUMN).distinct().collect()]
+def write_pending(store: StateStore, questions: DataFrame, run_id: str) -> None:
+    """Write open questions (with ``v``) as post-log text, one folder per version and first batch."""
+    write_post_log_text(pending_lines(questions, keep=(VERSION_COLUMN,)), store.run_path("pending_text", run_id))
 
 
 def read_pending(store: StateStore, version: int) -> DataFrame:
     """The questions that were open after a version, from the text its run wrote."""
-    run_id = store.versions("stats")[version]
-    if store.versions("pending_text").get(version) != run_id:
-        return read_pending_lines(store.spark.createDataFrame([], "file_name string, line string"))
-    return read_pending_lines(read_post_log_text(store.spark, f"{store.run_path('pending_text', run_id)}/{VERSION_COLUMN}={version}"))
+    path = store.run_path("pending_text", store.versions("pending_text")[version])
+    lines = store.spark.read.schema(f"line string, {VERSION_COLUMN} long, slot_name string").text(path).where(F.col(VERSION_COLUMN) == version)
+    return read_pending_lines(lines.select(F.col("slot_name").alias("file_name"), "line"))
 
 
 def read_versions(store: StateStore, versions: list[int]) -> DataFrame:

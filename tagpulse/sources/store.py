@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,12 +89,12 @@ class StateStore:
         by = [VERSION_COLUMN, *parts]
         rows.hint("rebalance", *map(F.col, by)).write.mode("overwrite").partitionBy(*by).parquet(self.run_path(kind, run_id))
 
-    def write_all(self, tables: dict[str, DataFrame], run_id: str, **parts: str) -> None:
-        """Write tables of several kinds at the same time; ``parts`` names a further folder column for some of them."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [pool.submit(self.write, kind, rows, run_id, *([parts[kind]] if kind in parts else [])) for kind, rows in tables.items()]
-            for write in writes:
-                write.result()
+    def write_all(self, tables: dict[str, DataFrame], run_id: str, *others: Callable[[], None], **parts: str) -> None:
+        """Write tables of several kinds, and do ``others``, at the same time; ``parts`` names a further folder column for some kinds."""
+        jobs = [partial(self.write, kind, rows, run_id, *([parts[kind]] if kind in parts else [])) for kind, rows in tables.items()]
+        with ThreadPoolExecutor(len(jobs) + len(others)) as pool:
+            for job in [pool.submit(job) for job in (*jobs, *others)]:
+                job.result()
 
     def keep_arrivals(self, stream: str, delivery: int, rows: DataFrame) -> None:
         """Keep the rows of one delivery of a stream (with a ``v`` column); a repeated delivery counts once."""
