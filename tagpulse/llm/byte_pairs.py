@@ -41,24 +41,14 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-class UnknownLetters(Exception):
-    """A text has letters that the two Unicode versions at hand class differently."""
-
-
 class PieceIds(dict):
     """Pre-token -> packed ids, filled on demand."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.letters = letter_probe(r"\p{L}|\p{N}")
-        self.strict = False
 
     def __missing__(self, piece: str) -> bytes:
-        if not self.strict and not piece.isascii():
-            ours = "".join(regex.findall(r"\p{L}|\p{N}", piece))
-            if len(self.letters.encode_ordinary(piece)) != len(ours.encode()):
-                raise UnknownLetters
-        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
+        ids = packed(self.encoding.encode_ordinary(piece))
         if len(self) >= CACHED_PIECES:
             self.clear()
         if len(piece) < 64:
@@ -66,22 +56,8 @@ class PieceIds(dict):
         return ids
 
 
-def letter_probe(pattern: str) -> tiktoken.Encoding:
-    """Returns the bytes of exactly those characters that the tokenizer's own pattern engine matches."""
-    return tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
-
-
-@lru_cache(maxsize=1)
-def strict_pattern() -> regex.Pattern:
-    """The split pattern with letters and digits spelled out as the tokenizer's engine classes them."""
-    everything = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
-    pattern = SPLIT_PATTERN
-    for name in (r"\p{L}", r"\p{N}"):
-        codes = np.array(sorted(map(ord, bytes(letter_probe(name).encode_ordinary(everything)).decode())))
-        runs = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
-        ranges = "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
-        pattern = pattern.replace(f"[^\\s{name}", f"[^\\s{ranges}").replace(f"{name}]+", f"{ranges}]+").replace(name, f"[{ranges}]")
-    return regex.compile(pattern)
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -96,25 +72,38 @@ def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
 SPLIT = regex.compile(SPLIT_PATTERN)
 
 
-def encode_whole(text: str, ids: PieceIds) -> bytes:
-    """Ids of a text that is a single chunk: there is nothing to join, so one call splits and encodes it."""
-    return np.array(ids.encoding.encode_ordinary(text), "<u4").tobytes()
+@lru_cache(maxsize=1)
+def known_letters() -> tuple[frozenset[str], regex.Pattern]:
+    """Characters that the tokenizer's own pattern engine classes by another version of Unicode, and the split pattern as it reads it."""
+    everything = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    pattern, disputed = SPLIT_PATTERN, frozenset()
+    for name in (r"\p{L}", r"\p{N}"):
+        # With single bytes as its only tokens, it returns the bytes of exactly what the pattern matches.
+        probe = tiktoken.Encoding("probe", pat_str=name, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        matched = bytes(probe.encode_ordinary(everything)).decode()
+        disputed |= frozenset(matched) ^ frozenset(regex.findall(name, everything))
+        codes = np.array(sorted(map(ord, matched)))
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
+        ranges = "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+        pattern = pattern.replace(f"[^\\s{name}", f"[^\\s{ranges}").replace(f"{name}]+", f"{ranges}]+").replace(name, f"[{ranges}]")
+    return disputed, regex.compile(pattern)
+
+
+def splitter(text: str) -> regex.Pattern:
+    """The pattern that splits a text into pre-tokens as the tokenizer would."""
+    if text.isascii():
+        return SPLIT
+    disputed, exact = known_letters()
+    return SPLIT if disputed.isdisjoint(text) else exact
 
 
 def encode_pieces(text: str, bounds: list[int], ids: PieceIds) -> bytes:
     """Ids of a text whose pre-tokens end at ``bounds``."""
-    try:
-        return b"".join([ids[text[a:b]] for a, b in zip([0, *bounds[:-1]], bounds)])
-    except UnknownLetters:
-        ids.strict = True
-        try:
-            return b"".join(map(ids.__getitem__, strict_pattern().findall(text)))
-        finally:
-            ids.strict = False
+    return b"".join([ids[text[a:b]] for a, b in zip([0, *bounds[:-1]], bounds)])
 
 
 def piece_ends(text: str) -> np.ndarray:
-    return np.cumsum([0, *map(len, SPLIT.findall(text))])[1:]
+    return np.cumsum([0, *map(len, splitter(text).findall(text))])[1:]
 
 
 def join_chunks(text: str, chunks: list[tuple[int, int, np.ndarray]]) -> np.ndarray:
@@ -138,7 +127,7 @@ def join_chunks(text: str, chunks: list[tuple[int, int, np.ndarray]]) -> np.ndar
             meeting = shared[0]
         else:
             own_ends, more, meeting = set(own.tolist()), [], None
-            for match in SPLIT.finditer(text, int(settled[-1])):
+            for match in splitter(text).finditer(text, int(settled[-1])):
                 more.append(match.end())
                 if match.end() in own_ends:
                     meeting = match.end()
@@ -170,7 +159,7 @@ def distinct_chunks(keyed: DataFrame, chunk_chars: int, overlap: int) -> DataFra
     return keyed.select("row_key", "text").dropDuplicates(["row_key"]).mapInArrow(cut, "row_key string, chunk int, piece string")
 
 
-def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars: int = 65_536, overlap: int = 1_024) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
     """All columns of ``docs`` with ``ids``, the byte-level BPE ids of ``text``.
 
     ``ranks_path`` names a rank file that the driver can read (by default the
@@ -188,8 +177,9 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = piece_ids(ranks.value)
         for batch in small_batches(batches):
-            packed = [encode_whole(text or "", ids) for text in batch.column("text").to_pylist()]
-            yield with_columns(batch, {"ids": pa.array(packed, pa.binary())})
+            # A text of one chunk has nothing to join; its pre-tokens are encoded as they are found.
+            found = [b"".join(map(ids.__getitem__, splitter(text).findall(text))) for text in batch.column("text").fill_null("").to_pylist()]
+            yield with_columns(batch, {"ids": pa.array(found, pa.binary())})
 
     short = docs.filter(~is_long).mapInArrow(encode, schema)
 
@@ -206,22 +196,41 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
         for row in rows:
             start = row["chunk"] * chunk_chars
             chunks.append((start, start + len(row["piece"]), np.frombuffer(row["ends"], "<i8") + start))
-        packed = encode_pieces(text, join_chunks(text, chunks).tolist(), ids)
-        return pa.table({"row_key": [rows[0]["row_key"]], "ids": pa.array([packed], pa.binary())})
+        found = encode_pieces(text, join_chunks(text, chunks).tolist(), ids)
+        return pa.table({"row_key": [rows[0]["row_key"]], "ids": pa.array([found], pa.binary())})
 
     # Equal long texts share a key, are encoded once and rejoin all their rows.
-    keyed = docs.filter(is_long).withColumn("row_key", F.sha2("text", 256))
+    keyed = docs.filter(is_long).select(F.struct("*").alias("row"), F.sha2("text", 256).alias("row_key"))
     long_ids = (
-        distinct_chunks(keyed, chunk_chars, overlap)
+        distinct_chunks(keyed.select("row_key", "row.text"), chunk_chars, overlap)
         .repartition("row_key", "chunk")
         .mapInArrow(split, "row_key string, chunk int, piece string, ends binary")
         .groupBy("row_key")
         .applyInArrow(join, "row_key string, ids binary")
     )
-    long = keyed.join(long_ids, "row_key").select(*[F.col(f"`{name}`") for name in schema.names])
+    long = keyed.join(long_ids, "row_key").select("row.*", "ids")
     return short.unionByName(long)
 
 
+def encode_in_one_call(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """The same result as ``encode_documents``, each text split and encoded whole by one call in one task.
+
+    This takes less processor time where words rarely recur, but a text of
+    hundreds of megabytes must fit into its task several times.
+    """
+    with open(ranks_path or default_ranks_path(), "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    docs = in_small_batches(docs.drop("ids"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = piece_ids(ranks.value).encoding
+        for batch in small_batches(batches):
+            found = [packed(encoding.encode_ordinary(text)) for text in batch.column("text").fill_null("").to_pylist()]
+            yield with_columns(batch, {"ids": pa.array(found, pa.binary())})
+
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("ids", BinaryType())]))
+
+
 def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """All columns of ``encoded`` with ``decoded``, the raw bytes that ``ids`` stand for."""
     with open(ranks_path or default_ranks_path(), "rb") as file:

@@ -71,10 +71,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: fl
     plan = again.join(seeds.withColumnRenamed("of", "seed_of"), F.col("of").eqNullSafe(F.col("seed_of"))).drop("seed_of")
     plan = written(plan, "mixing-plan")
 
-    mixed = docs.withColumn("size", word_count(F.col("text"))).join(plan, docs["source"].eqNullSafe(plan["of"]))
-    extra = (draw(key, F.col("seed")) < F.col("fraction")).cast("int")
-    mixed = mixed.withColumn("copies", (F.col("times") + extra).cast("int"))
-    return mixed.select(*[docs[f"`{c}`"] for c in docs.columns], "size", "source_size", "target", "copies")
+    # The document travels as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"), key.alias("key"), F.col("source").alias("from"))
+    mixed = rows.join(plan, F.col("from").eqNullSafe(F.col("of")))
+    extra = (draw(F.col("key"), F.col("seed")) < F.col("fraction")).cast("int")
+    return mixed.select("doc.*", "size", "source_size", "target", (F.col("times") + extra).cast("int").alias("copies"))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

@@ -270,13 +270,29 @@ def exact_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): its group and its links.
+    """One row per document (``doc_id``, ``text``): its group and its links.
 
     ``class_id`` is the smallest ``doc_id`` that a chain of links reaches,
     ``same_as`` the smallest with an equal shingle set, and ``n_links`` the
     number of other documents with a similarity of at least 0.8. Documents
-    without words, or without an id, are alone in their group.
+    without words are alone in their group. Rows that repeat an id count as
+    documents of their own, whether they repeat its text or not. So do rows
+    without an id; a group has no id if none of its members has one.
     """
+    if ids_are_distinct(docs):
+        return group_rows(docs)
+    rows = written(docs.select("doc_id", "text").withColumn("key_", F.monotonically_increasing_id()), "numbered-rows")
+    rows = with_made_ids(rows, F.col("key_"))
+    groups = written(group_rows(rows.select(F.col("row_id_").alias("doc_id"), "text")), "groups")
+    groups = groups.join(rows.select(F.col("row_id_"), F.col("doc_id").alias("given")), F.col("row_id_") == groups["doc_id"])
+    for name in ("class_id", "same_as"):
+        smallest = groups.groupBy(name).agg(F.min("given").alias("smallest"))
+        groups = groups.join(smallest, name).withColumn(name, F.col("smallest")).drop("smallest")
+    return groups.select(F.col("given").alias("doc_id"), "class_id", "same_as", "n_links")
+
+
+def group_rows(docs: DataFrame) -> DataFrame:
+    """Groups and links of documents whose ids are distinct and not null."""
     described = written(describe(in_small_batches(docs)), "signatures")
     grouped = described.groupBy("key").agg(F.min("doc_id").alias("same_as"), F.count("*").alias("copies"))
     classes = written(
@@ -296,27 +312,36 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         "same_as",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    alone = docs.filter("doc_id is null or not coalesce(text, '') rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    alone = docs.filter("not coalesce(text, '') rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     return found.unionByName(alone.select("doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("same_as"), F.lit(0).cast("long").alias("n_links")))
 
 
+def ids_are_distinct(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty()
+
+
+def with_made_ids(rows: DataFrame, made: Column) -> DataFrame:
+    """Add ``row_id_``: ``doc_id`` for the row with its smallest ``key_``, and ``made`` plus a number above all usual ids for other rows."""
+    firsts = rows.filter("doc_id is not null").groupBy("doc_id").agg(F.min("key_").alias("first_"))
+    made = made + F.lit(1 << 62)
+    return rows.join(firsts, "doc_id", "left").withColumn("row_id_", F.when(F.col("key_") == F.col("first_"), F.col("doc_id")).otherwise(made))
+
+
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """``docs`` with an id of its own for each row (``row_id_``); rows that repeat an id and its text count once.
 
     That is ``doc_id`` where there is one. Rows without an id, and further texts
-    under the same id, get one made from their text, above all usual ids.
+    under the same id, get one made from their text.
     """
-    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+    if ids_are_distinct(docs):
         return docs.withColumn("row_id_", F.col("doc_id"))
-    rows = written(docs.dropDuplicates(["doc_id", "text"]).withColumn("text_key_", F.xxhash64("doc_id", "text")), "distinct-rows")
-    firsts = rows.filter("doc_id is not null").groupBy("doc_id").agg(F.min("text_key_").alias("first_"))
-    made = F.shiftrightunsigned("text_key_", 2) + F.lit(1 << 62)
-    return rows.join(firsts, "doc_id", "left").withColumn("row_id_", F.when(F.col("text_key_") == F.col("first_"), F.col("doc_id")).otherwise(made))
+    rows = written(docs.dropDuplicates(["doc_id", "text"]).withColumn("key_", F.xxhash64("doc_id", "text")), "distinct-rows")
+    return with_made_ids(rows, F.shiftrightunsigned("key_", 2))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near-duplicates: of each group the document with the smallest id stays, or one without an id if none has any."""
     rows = with_row_ids(docs)
-    groups = group_near_duplicates(rows.select(F.col("row_id_").alias("doc_id"), "text"))
+    groups = group_rows(rows.select(F.col("row_id_").alias("doc_id"), "text"))
     extra = groups.filter("doc_id <> class_id").select(F.col("doc_id").alias("row_id_")).distinct()
     return rows.join(extra, "row_id_", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

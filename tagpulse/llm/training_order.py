@@ -2,7 +2,7 @@
 
 Encoded documents are packed into sequences of equal length. A keyed Feistel
 permutation gives each sequence its global slot, so the order looks random, is
-the same on each run, and needs neither a sort by random numbers nor a shuffle
+the same on each run over the same files, and needs neither a sort by random numbers nor a shuffle
 buffer. Slots are cut into ranges, one shard file each, in which record k
 begins at byte k * stride: a reader resumes at any slot with one seek.
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tagpulse.llm.byte_pairs import encode_documents
+from tagpulse.llm.byte_pairs import encode_in_one_call
 from tagpulse.llm.tables import written
 from tagpulse.llm.words import mix, small_batches, with_columns
 from tagpulse.session import new_run_dir
@@ -28,6 +28,8 @@ from tagpulse.session import new_run_dir
 END_OF_TEXT = 50_256
 """The id that the 50k vocabularies leave free."""
 
+LARGEST_ID = 65_535
+
 ROUNDS = 4
 
 NO_ID = np.iinfo(np.int64).min
@@ -66,9 +68,11 @@ def pack_sequences(encoded: DataFrame, length: int) -> DataFrame:
         part, number = TaskContext.get().partitionId(), 0
         ids, owners = np.empty(0, "<u2"), np.empty(0, np.int64)
         for batch in small_batches(batches):
-            texts = [np.append(np.frombuffer(x or b"", "<u4"), END_OF_TEXT).astype("<u2") for x in batch.column("ids").to_pylist()]
+            texts = [np.append(np.frombuffer(x or b"", "<u4"), END_OF_TEXT) for x in batch.column("ids").to_pylist()]
+            if max(text.max() for text in texts) > LARGEST_ID:
+                raise ValueError("the shards hold ids of 16 bits; this vocabulary has larger ones")
             names = np.array([NO_ID if name is None else name for name in batch.column("doc_id").to_pylist()], np.int64)
-            ids = np.concatenate([ids, *texts])
+            ids = np.concatenate([ids, np.concatenate(texts).astype("<u2")])
             owners = np.concatenate([owners, np.repeat(names, [len(x) for x in texts])])
             full = len(ids) // length
             yield sequences(part, number, ids[: full * length], owners[: full * length])
@@ -137,8 +141,10 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1_024, per_
     Returns ``slot``, ``shard``, ``byte_offset`` and ``doc_ids``. The shard files
     are ``folder/shard=<number>/part-*``; Spark commits them, so a lost task
     leaves no half-written shard. Null and empty texts add only an end token.
+    Texts are packed as the input's splits hold them, so the order is the same
+    for the same files and settings.
     """
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks_path)
+    encoded = encode_in_one_call(docs.select("doc_id", "text"), ranks_path)
     packed = written(pack_sequences(encoded, length), "training-sequences")
     shard = F.floor(F.col("slot") / per_shard)
     ordered = in_training_order(packed.drop("doc_ids"), key).select(shard.alias("shard"), "slot", "tokens")

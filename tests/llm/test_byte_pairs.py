@@ -6,7 +6,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tagpulse.llm import byte_pairs
-from tagpulse.llm.byte_pairs import decode_documents, distinct_chunks, encode_documents
+from tagpulse.llm.byte_pairs import decode_documents, distinct_chunks, encode_documents, encode_in_one_call
 
 PIECES = ["don't", " ", "  ", "\n\n", "x" * 90, "été", "'", "re", "123", "!?", " 　 ", "漢字", "\U0001f600", "\U00031350", "\t", "a b"]
 
@@ -27,6 +27,8 @@ def test_short_and_chunked_texts_match_the_whole_text_encoding(make_docs):
     for row in rows:
         assert np.frombuffer(row.ids, "<u4").tolist() == expected(row.text)
         assert bytes(row.decoded) == (row.text or "").encode()
+    at_once = {(row.doc_id, bytes(row.ids)) for row in encode_in_one_call(docs).collect()}
+    assert at_once == {(row.doc_id, bytes(row.ids)) for row in rows}
 
 
 def test_copies_of_a_long_text_are_cut_once(make_docs):

@@ -41,3 +41,8 @@ def test_odd_rows(odd_docs, no_docs):
     assert mixed.columns == [*odd_docs.columns, "size", "source_size", "target", "copies"]
     assert mixed.count() == odd_docs.count()
     assert mix_sources(no_docs).count() == 0
+
+
+def test_columns_may_have_any_names(make_docs):
+    docs = make_docs(["a b", "c"]).withColumnsRenamed({"lang": "seed", "n_chars": "fraction"})
+    assert mix_sources(docs.withColumnRenamed("seed", "doc")).count() == mix_sources(docs).count() == 2

@@ -81,3 +81,11 @@ def test_one_row_stays_of_repeated_ids_and_rows_without_id(spark, sentence):
     assert len(kept) == 4
     assert (1, a) in kept and (3, c) in kept
     assert {row.text.removesuffix(" end") for row in kept} == {a, b, c, d}
+
+
+def test_an_id_with_two_texts_keeps_the_links_of_both(spark, sentence):
+    rng = random.Random(6)
+    first, second = sentence(rng, 60), sentence(rng, 60)
+    rows = [(1, first), (1, second), (1, second), (2, first), (3, second), (None, second), (None, sentence(rng, 60))]
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.class_id or 0, row.n_links) for row in found) == [(0, 0, 0), (0, 1, 3), (1, 1, 1), (1, 1, 3), (1, 1, 3), (2, 1, 1), (3, 1, 3)]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tagpulse.llm.byte_pairs import encode_documents
-from tagpulse.llm.training_order import END_OF_TEXT, new_folder, permute, read_training_order, write_training_order
+from tagpulse.llm.training_order import END_OF_TEXT, new_folder, pack_sequences, permute, read_training_order, write_training_order
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 64, 1_000, 4_097])
@@ -35,3 +35,9 @@ def test_odd_rows(spark, odd_docs, no_docs):
     places = write_training_order(odd_docs, new_folder(spark), length=64)
     assert {d for row in places.collect() for d in row.doc_ids} == {None, 1, 2, 3, 4, 5, 6, 7}
     assert write_training_order(no_docs, new_folder(spark)).count() == 0
+
+
+def test_ids_over_16_bits_are_refused(spark):
+    encoded = spark.createDataFrame([(1, np.array([70_000], "<u4").tobytes())], "doc_id long, ids binary")
+    with pytest.raises(Exception, match="16 bits"):
+        pack_sequences(encoded, 4).collect()
