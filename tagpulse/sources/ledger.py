@@ -37,8 +37,8 @@ KINDS = ("seen", "asked", "answered")
 FOLDERS = {"seen": "ids", "asked": "day", "answered": "ids"}
 
 
-def id_range(post_id: Column | str) -> Column:
-    return F.shiftright(post_id, RANGE_BITS).cast("bigint")
+def id_range(post_id: Column | str, bits: int = RANGE_BITS) -> Column:
+    return F.shiftright(post_id, bits).cast("bigint")
 
 
 def day_of(time: Column | str) -> Column:

@@ -1,29 +1,29 @@
 """Streaming ingest, publish, responses, answer rates and the periodic update.
 
-Responses and answer rates append every arriving row to a Parquet table with
-exactly-once commits, and match answers over that table. Which copy of a post
-counts, and which answer is first, can change with any later row; so no row is
-dropped for being late, and the result does not depend on arrival order or
-micro-batch sizes.
+Responses and answer rates count every row, however late, and do not depend on
+arrival order or micro-batch sizes; each delivery costs what it touches (see
+``tagpulse.streaming.threads``).
 """
 
 from __future__ import annotations
 
 import json
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse import SLA_MS
-from tagpulse.operators.posts import valid_answers, valid_questions
 from tagpulse.operators.responses import responses_within
 from tagpulse.operators.walk import batch_calendar
 from tagpulse.plans.update import apply_batches, read_versions
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
+from tagpulse.sources.ledger import RANGE_BITS
 from tagpulse.sources.post_log import classify_lines, format_post_line
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
+from tagpulse.streaming.threads import ThreadResult, current, fold_in
 
 POSTS_SCHEMA = (
     "post_id bigint, post_type int, parent_id bigint, created_at timestamp, "
@@ -112,43 +112,72 @@ def stream_publish_posts(spark: SparkSession, data_dir: str, max_files: int | No
 
 # -- responses and answer rates ----------------------------------------------------------------
 
-def landed_posts(spark: SparkSession, data_dir: str, job: str, max_files: int | None, out: str | None) -> DataFrame:
-    """Append every streamed posts row, valid or not, to a table exactly once; return the table."""
+def first_responses(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each question's earliest answer from an hour before it until a day after it."""
+    found = responses_within(questions, answers, "1 HOUR", "1 DAY").drop("is_answered")
+    return found.join(questions.select("question_id", VERSION_COLUMN), "question_id")
+
+
+def answers_by_day(questions: DataFrame, answers: DataFrame, sla_ms: int) -> DataFrame:
+    """Per UTC day of asking and tag set: questions answered in time and missed, for each range of ids."""
+    found = responses_within(questions, answers, "1 HOUR").select("question_id", "latency_ms")
+    in_time = F.coalesce(F.col("latency_ms") <= sla_ms, F.lit(False))
+    day = F.window("asked_at", "1 day").start.alias("day")
+    return questions.join(found, "question_id").groupBy(VERSION_COLUMN, day, "tag_key").agg(
+        F.count_if(in_time).alias("in_time"), F.count_if(~in_time).alias("missed")
+    )
+
+
+RESPONSES = ThreadResult(
+    "responses",
+    "question_id bigint, tag_key string, asked_at timestamp, first_answer_id bigint, answered_at timestamp, latency_ms bigint",
+    first_responses,
+)
+
+
+def day_counts(sla_ms: int) -> ThreadResult:
+    schema = "day timestamp, tag_key string, in_time bigint, missed bigint"
+    return ThreadResult(f"answers within {sla_ms} ms", schema, partial(answers_by_day, sla_ms=sla_ms))
+
+
+def thread_stream(posts: DataFrame, store: StateStore, result: ThreadResult, checkpoint: str, range_bits: int = RANGE_BITS) -> StreamingQuery:
+    """Keep a result on questions and their answers current (a repeated delivery changes nothing)."""
+    return (
+        posts.writeStream.foreachBatch(lambda rows, _: fold_in(store, rows, result, range_bits))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def _follow(spark: SparkSession, data_dir: str, job: str, result: ThreadResult, max_files: int | None, out: str | None) -> DataFrame:
     prepare(spark)
     out = out or new_run_dir(spark, job)
+    store = StateStore(spark, f"{out}/state")
     posts = read_stream(spark, tables.table_path(data_dir, "posts"), POSTS_SCHEMA, max_files)
-    run_to_end(_file_sink(posts, out))
-    return spark.read.schema(POSTS_SCHEMA).parquet(f"{out}/data")
+    run_to_end(thread_stream(posts, store, result, f"{out}/_checkpoint"))
+    return current(store, result)
 
 
 def stream_responses(spark: SparkSession, data_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Earliest answer per question within [asked - 1 hour, asked + 1 day], from the live stream."""
-    posts = landed_posts(spark, data_dir, "stream_responses", max_files, out)
-    return responses_within(valid_questions(posts), valid_answers(posts), "1 HOUR", "1 DAY").drop("is_answered")
+    return _follow(spark, data_dir, "stream_responses", RESPONSES, max_files, out)
 
 
-def _in_time(spark: SparkSession, data_dir: str, job: str, max_files: int | None, out: str | None, sla_ms: int) -> DataFrame:
-    posts = landed_posts(spark, data_dir, job, max_files, out)
-    first = responses_within(valid_questions(posts), valid_answers(posts), "1 HOUR")
-    ok = F.coalesce(F.col("latency_ms") <= sla_ms, F.lit(False))
-    return first.select("question_id", "tag_key", "asked_at", ok.alias("in_time"))
+def _windows(days: DataFrame, start: Column) -> DataFrame:
+    totals = [F.sum(c).cast("bigint").alias(c) for c in ("in_time", "missed")]
+    return days.withColumn("window_start", start).groupBy("window_start", "tag_key").agg(*totals)
 
 
 def stream_slot_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, out: str | None = None, sla_ms: int = SLA_MS) -> DataFrame:
     """Per UTC day of asking and tag set: questions answered in time and missed, each once."""
-    per_q = _in_time(spark, data_dir, "stream_slot_counts", max_files, out, sla_ms)
-    return (
-        per_q.groupBy(F.window("asked_at", "1 day").start.alias("window_start"), "tag_key")
-        .agg(F.count_if("in_time").cast("bigint").alias("in_time"), F.count_if(~F.col("in_time")).cast("bigint").alias("missed"))
-    )
+    return _windows(_follow(spark, data_dir, "stream_slot_counts", day_counts(sla_ms), max_files, out), F.col("day"))
 
 
 def stream_sliding_sla(spark: SparkSession, data_dir: str, max_files: int | None = None, out: str | None = None, sla_ms: int = SLA_MS) -> DataFrame:
     """Per two-day window sliding by a day: in time, missed and the chance of an answer in time."""
-    per_q = _in_time(spark, data_dir, "stream_sliding_sla", max_files, out, sla_ms)
-    counts = per_q.groupBy(F.window("asked_at", "2 days", "1 day").start.alias("window_start"), "tag_key").agg(
-        F.count_if("in_time").cast("bigint").alias("in_time"), F.count_if(~F.col("in_time")).cast("bigint").alias("missed")
-    )
+    days = _follow(spark, data_dir, "stream_sliding_sla", day_counts(sla_ms), max_files, out)
+    counts = _windows(days, F.explode(F.array("day", F.col("day") - F.expr("INTERVAL 1 DAY"))))
     return counts.withColumn("probability", F.col("in_time").cast("double") / (F.col("in_time") + F.col("missed")).cast("double"))
 
 

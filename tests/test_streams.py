@@ -1,5 +1,6 @@
 """Streams over several micro-batches, with a stop and restart, equal the batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.plans import reference_sql
-from tagpulse.streaming import jobs
+from tagpulse.sources.store import StateStore
+from tagpulse.streaming import jobs, threads
 
 from compare import diff, duck_for, other_rows, spark_rows
 
@@ -89,3 +91,39 @@ def test_a_batch_in_two_parts_counts_as_one(spark, data_root):
             state = jobs.stream_update_stats(spark, folder, out=f"{folder}/out")
         results.append(spark_rows(state))
     assert diff(*results) is None, diff(*results)
+
+
+def _posts(spark, rows):
+    """Made-up posts: (id, type, parent, minute, tags, batch day)."""
+    start = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
+    full = [
+        (i, kind, parent, start + dt.timedelta(minutes=minute), tags, 7, start + dt.timedelta(days=day))
+        for i, kind, parent, minute, tags, day in rows
+    ]
+    return spark.createDataFrame(full, jobs.POSTS_SCHEMA)
+
+
+def test_a_delivery_writes_only_the_ranges_it_touches(spark):
+    store = StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Ranges of 16 ids: questions 1, 20 and 40 lie in ranges 0, 1 and 2.
+    first = _posts(spark, [(1, 0, 0, 0, ["a"], 1), (20, 0, 0, 0, ["b"], 1), (40, 0, 0, 0, ["c"], 1), (21, 1, 20, 30, None, 1)])
+    threads.fold_in(store, first, jobs.RESPONSES, bits=4)
+    before = store.versions("responses")
+    threads.fold_in(store, _posts(spark, [(50, 1, 20, 5, None, 2)]), jobs.RESPONSES, bits=4)
+    after = store.versions("responses")
+    assert {v for v in after if after[v] != before[v]} == {1}
+    latency = {row["question_id"]: row["latency_ms"] for row in threads.current(store, jobs.RESPONSES).collect()}
+    assert latency == {1: None, 20: 300_000, 40: None}
+
+
+def test_an_earlier_copy_moves_an_answer_to_another_question(spark):
+    rows = [
+        _posts(spark, [(1, 0, 0, 0, ["a"], 1), (20, 0, 0, 0, ["b"], 1), (33, 1, 1, 5, None, 3)]),
+        _posts(spark, [(33, 1, 20, 7, None, 2)]),
+    ]
+    for order in (rows, rows[::-1], [*rows, *rows]):
+        store = StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        for delivery in order:
+            threads.fold_in(store, delivery, jobs.RESPONSES, bits=4)
+        latency = {row["question_id"]: row["latency_ms"] for row in threads.current(store, jobs.RESPONSES).collect()}
+        assert latency == {1: None, 20: 420_000}
