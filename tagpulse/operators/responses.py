@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import SLA_MS
 from tagpulse.functions.times import latency_ms
+from tagpulse.operators.percentiles import exact_percentiles
 from tagpulse.operators.posts import valid_answers, valid_questions
 
 
@@ -74,21 +75,34 @@ def pending_questions(posts: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(responses: DataFrame) -> DataFrame:
-    """Exact median, 90th percentile and mean latency per tag key.
+    """Exact median, 90th percentile and mean latency per tag key."""
+    counts = responses.groupBy("tag_key").agg(F.count("latency_ms").alias("answered"), F.avg("latency_ms").alias("avg_response_ms"))
+    found = exact_percentiles(responses, ["tag_key"], "latency_ms", {"median_ms": 0.5, "p90_ms": 0.9})
+    return counts.join(found, "tag_key", "left").select("tag_key", "answered", "median_ms", "p90_ms", "avg_response_ms")
 
-    Equal latencies are counted first, so a popular tag set sends one row per
-    distinct latency to the percentiles.
+
+def accepted_answer_times(questions: DataFrame, answers: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per tag key: time to the first and to the accepted answer, and how often they are the same one.
+
+    ``accepted`` has ``question_id`` and ``answer_id``; a choice that is no answer
+    to its question counts as none. Both medians are over questions with an
+    accepted answer.
     """
-    counted = responses.groupBy("tag_key", "latency_ms").agg(F.count("latency_ms").alias("times"))
-    some = F.when(F.col("times") > 0, F.col("latency_ms"))
-    out = counted.groupBy("tag_key").agg(
-        F.sum("times").cast("bigint").alias("answered"),
-        F.percentile(some, 0.5, F.greatest("times", F.lit(1))).alias("median_ms"),
-        F.percentile(some, 0.9, F.greatest("times", F.lit(1))).alias("p90_ms"),
-        F.sum(F.col("latency_ms") * F.col("times")).alias("total"),
+    chosen = answers.withColumnRenamed("parent_id", "question_id").join(accepted, ["question_id", "answer_id"])
+    chosen = chosen.select("question_id", F.col("answer_id").alias("accepted_id"), F.col("answered_at").alias("accepted_at"))
+    both = responses_from(questions, answers).join(chosen, "question_id", "left").select(
+        "tag_key",
+        "accepted_id",
+        F.coalesce(F.col("accepted_id") == F.col("first_answer_id"), F.lit(False)).alias("is_first"),
+        F.when(F.col("accepted_id").isNotNull(), F.col("latency_ms")).alias("first_ms"),
+        latency_ms("asked_at", "accepted_at").alias("accepted_ms"),
     )
-    mean = F.when(F.col("answered") > 0, F.col("total").cast("double") / F.col("answered"))
-    return out.select("tag_key", "answered", "median_ms", "p90_ms", mean.alias("avg_response_ms"))
+    out = both.groupBy("tag_key").agg(
+        F.count("*").alias("questions"), F.count("accepted_id").alias("accepted"), F.count_if("is_first").alias("first_accepted")
+    )
+    for time in ("first_ms", "accepted_ms"):
+        out = out.join(exact_percentiles(both, ["tag_key"], time, {f"median_{time}": 0.5}), "tag_key", "left")
+    return out
 
 
 def answerer_activity(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -96,11 +110,8 @@ def answerer_activity(questions: DataFrame, answers: DataFrame) -> DataFrame:
     asked = questions.select(F.col("question_id").alias("parent_id"), "asked_at")
     written = answers.where(F.col("user_id").isNotNull()).join(asked, "parent_id", "left")
     times = written.select("user_id", latency_ms("asked_at", "answered_at").alias("response_ms"))
-    times = times.groupBy("user_id", "response_ms").agg(F.count("*").alias("times"))
-    per_user = times.groupBy("user_id").agg(
-        F.sum("times").cast("bigint").alias("answers"),
-        F.percentile("response_ms", 0.5, F.col("times")).alias("median_response_ms"),
-    )
+    medians = exact_percentiles(times, ["user_id"], "response_ms", {"median_response_ms": 0.5})
+    per_user = times.groupBy("user_id").agg(F.count("*").alias("answers")).join(medians, "user_id", "left")
     firsts = first_answers(answers).join(asked, "parent_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("first_answers"))
     out = per_user.join(firsts, "user_id", "left")
     return out.select("user_id", "answers", F.coalesce("first_answers", F.lit(0)).cast("bigint").alias("first_answers"), "median_response_ms")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import advice as A
 from tagpulse.operators import graph as G
+from tagpulse.operators import percentiles as waits
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
@@ -73,6 +74,13 @@ def tag_set_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.tag_set_trend(question_responses(spark, data_dir))
 
 
+def expected_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a question with a tag set will really wait, counting the questions that are still open."""
+    posts = _posts(spark, data_dir)
+    valid = P.dedupe_posts(posts).where(P.is_valid_question() | P.is_valid_answer())
+    return waits.expected_wait(R.question_responses(posts), valid.agg(F.max("created_at")).scalar())
+
+
 def added_tag_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which one tag to add to a tag set for quicker answers: the ten-minute answer rate with and without it."""
     return A.added_tag_gain(question_responses(spark, data_dir))
@@ -101,13 +109,25 @@ def tag_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.tag_dashboard(R.question_responses(posts), audience)
 
 
+def _export_posts(export: DataFrame) -> DataFrame:
+    return normalize_export(export).withColumn("batch_end", F.timestamp_seconds(F.lit(0)))
+
+
 def export_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tag-set totals computed from a forum export instead of the post log."""
-    prepare(spark)
-    posts = normalize_export(tables.forum_export(spark, data_dir)).withColumn(
-        "batch_end", F.timestamp_seconds(F.lit(0))
-    )
-    return S.tag_stats(R.question_responses(posts))
+    return S.tag_stats(R.question_responses(_export_posts(tables.forum_export(prepare(spark), data_dir))))
+
+
+def accepted_times_of_export(export: DataFrame) -> DataFrame:
+    """Whether fast answers are good ones: time to the first and to the accepted answer per tag set."""
+    posts = _export_posts(export)
+    accepted = export.where("accepted_answer_id <> 0").select(F.col("id").alias("question_id"), F.col("accepted_answer_id").alias("answer_id"))
+    return R.accepted_answer_times(P.valid_questions(posts), P.valid_answers(posts), accepted.distinct())
+
+
+def accepted_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``accepted_times_of_export`` for the stored export table."""
+    return accepted_times_of_export(tables.forum_export(prepare(spark), data_dir))
 
 
 def average_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 Each file in ``sql/`` is named after the query it restates and runs over
-views named after the forum tables. Tests compare every query with its file.
+views named after the forum tables; ``{{name}}`` stands for another file's
+query. Tests compare every query with its file.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,4 +17,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files("tagpulse.plans").joinpath("sql", f"{name}.sql").read_text()
+    text = resources.files("tagpulse.plans").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: load(part[1]), text)
