@@ -71,6 +71,12 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(_col(text), _UPPER, _LOWER)
 
 
+def plain_form(text: Column | str) -> Column:
+    """Full-width forms of ASCII characters turned into those, and ASCII letters lower-cased."""
+    plain = "".join(map(chr, range(0x21, 0x7F)))
+    return ascii_lower(F.translate(_col(text), "".join(chr(ord(c) + 0xFEE0) for c in plain), plain))
+
+
 def terms(text: Column | str) -> Column:
     """Search terms of a text, in order, repeats kept (an array<string>)."""
     return F.regexp_extract_all(ascii_lower(text), F.lit(TERM_PATTERN), 0)

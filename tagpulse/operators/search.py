@@ -14,7 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.keys import folded_key, graph_term, decode_graph_term, key_from_parts, request_tokens, terms
+from tagpulse.functions.keys import (
+    KEY_SEP,
+    decode_graph_term,
+    folded_key,
+    graph_term,
+    key_from_parts,
+    plain_form,
+    request_tokens,
+    terms,
+)
 
 SEARCH_HITS = 10
 
@@ -103,6 +112,50 @@ def lookup_tag_sets(requests: DataFrame, vocabulary: DataFrame, state: DataFrame
     )
 
 
+NAMES_PER_BLOCK = 1_000
+BROADCAST_NAMES = 100_000
+"""Largest vocabulary that is sent to every task."""
+
+
+def nearest_names(tokens: DataFrame, vocabulary: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each distinct ``token``: the known name (``tag``) with the fewest edits, and their number.
+
+    Case and full-width forms don't count as edits. Of equally near names, the one
+    in more stored keys wins, then the first by code point. Every token meets every
+    name, in blocks of names: one row per token and block, however many names there are.
+    """
+    n_names = vocabulary.count()
+    n_blocks = n_names // NAMES_PER_BLOCK + 1
+    tags = keys.select(F.explode(F.array_distinct(F.split("tag_key", KEY_SEP))).alias("tag_name"))
+    names = vocabulary.join(tags.groupBy("tag_name").agg(F.count("*").alias("uses")), "tag_name", "left")
+    name = F.struct(plain_form("tag_name").alias("plain"), (-F.coalesce("uses", F.lit(0))).alias("rarity"), "tag_name")
+    blocks = names.groupBy(F.pmod(F.xxhash64("tag_name"), F.lit(n_blocks)).alias("block")).agg(F.collect_list(name).alias("names"))
+    if n_names <= BROADCAST_NAMES:
+        blocks = F.broadcast(blocks)
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))).alias("block")
+    # A fixed number: tokens are small but take long to compare, and would otherwise be merged into one task.
+    tasks = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = tokens.repartition(tasks, "token").select("token", plain_form("token").alias("typed"), every_block)
+    edits = F.transform("names", lambda n: F.struct(F.levenshtein("typed", n["plain"]).alias("edits"), n["rarity"], n["tag_name"].alias("tag")))
+    best = asked.join(blocks, "block").select("token", F.array_min(edits).alias("best"))
+    return best.groupBy("token").agg(F.min("best").alias("best")).select("token", "best.tag", "best.edits")
+
+
+def corrected_keys(requests: DataFrame, vocabulary: DataFrame, keys: DataFrame) -> DataFrame:
+    """``request_id, corrected_key, edits``: typed text with each unknown tag replaced by the nearest known one.
+
+    Tokens without a letter or digit are dropped. Without any known names, tokens stay as typed.
+    """
+    words = F.filter(request_tokens("query_text"), lambda t: t.rlike(r"[\p{L}\p{Nd}]"))
+    typed = requests.select("request_id", F.explode(words).alias("token"))
+    unknown = typed.select("token").distinct().join(vocabulary, F.col("token") == F.col("tag_name"), "left_anti")
+    fixed = typed.join(nearest_names(unknown, vocabulary, keys), "token", "left")
+    return fixed.groupBy("request_id").agg(
+        key_from_parts(F.collect_set(F.coalesce("tag", "token"))).alias("corrected_key"),
+        F.coalesce(F.sum("edits"), F.lit(0)).alias("edits"),
+    )
+
+
 def graph_terms(keys: DataFrame) -> DataFrame:
     enc = graph_term("tag_key")
     dec = decode_graph_term(enc)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import advice as A
 from tagpulse.operators import graph as G
-from tagpulse.operators import percentiles as waits
+from tagpulse.operators import percentiles
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
@@ -78,7 +78,7 @@ def expected_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a question with a tag set will really wait, counting the questions that are still open."""
     posts = _posts(spark, data_dir)
     valid = P.dedupe_posts(posts).where(P.is_valid_question() | P.is_valid_answer())
-    return waits.expected_wait(R.question_responses(posts), valid.agg(F.max("created_at")).scalar())
+    return percentiles.expected_wait(R.question_responses(posts), valid.agg(F.max("created_at")).scalar())
 
 
 def added_tag_gain(spark: SparkSession, data_dir: str) -> DataFrame:

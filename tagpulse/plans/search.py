@@ -27,12 +27,14 @@ def _hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     return Q.search_tag_sets(tables.search_requests(spark, data_dir), Q.tag_terms(keys), keys.count(), k)
 
 
-def _scored(spark: SparkSession, data_dir: str, k: int = Q.SEARCH_HITS) -> DataFrame:
-    state = tables.prior_state(prepare(spark), data_dir)
-    hits = _hits(spark, data_dir, k)
+def _with_rates(keys: DataFrame, state: DataFrame) -> DataFrame:
     avg = S.average_response(state).select("tag_key", "avg_response_ms")
     prob = S.answer_probability(state).select("tag_key", "probability")
-    return hits.join(avg, "tag_key", "left").join(prob, "tag_key", "left")
+    return keys.join(avg, "tag_key", "left").join(prob, "tag_key", "left")
+
+
+def _scored(spark: SparkSession, data_dir: str, k: int = Q.SEARCH_HITS) -> DataFrame:
+    return _with_rates(_hits(spark, data_dir, k), tables.prior_state(prepare(spark), data_dir))
 
 
 def search_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,16 @@ def lookup_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrected_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches with misspelt tags corrected to known ones, with the statistics of the corrected tag set."""
+    state = tables.prior_state(prepare(spark), data_dir)
+    asked = Q.corrected_keys(tables.search_requests(spark, data_dir), vocabulary_tags(spark, data_dir), state)
+    stored = state.withColumn("found", F.lit(True)).select("tag_key", "found")
+    out = _with_rates(asked.withColumnRenamed("corrected_key", "tag_key").join(stored, "tag_key", "left"), state)
+    found = F.coalesce("found", F.lit(False)).alias("found")
+    return out.select("request_id", F.col("tag_key").alias("corrected_key"), "edits", found, "avg_response_ms", "probability")
+
+
 def graph_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored keys encoded as graph tokens and back, flagging keys that do not round-trip."""
     return Q.graph_terms(_keys(spark, data_dir))

@@ -2,7 +2,7 @@
 
 Responses and answer rates count every row, however late, and do not depend on
 arrival order or micro-batch sizes; each delivery costs what it touches (see
-``tagpulse.streaming.threads``).
+``tagpulse.sources.threads``).
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tagpulse.sources import tables
 from tagpulse.sources.ledger import RANGE_BITS
 from tagpulse.sources.post_log import classify_lines, format_post_line
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
-from tagpulse.streaming.threads import ThreadResult, current, fold_in
+from tagpulse.sources.threads import ThreadResult, current, fold_in
 
 POSTS_SCHEMA = (
     "post_id bigint, post_type int, parent_id bigint, created_at timestamp, "

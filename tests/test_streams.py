@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.plans import reference_sql
+from tagpulse.sources import threads
 from tagpulse.sources.store import StateStore
-from tagpulse.streaming import jobs, threads
+from tagpulse.streaming import jobs
 
 from compare import diff, duck_for, other_rows, spark_rows
 
