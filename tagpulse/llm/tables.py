@@ -5,19 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.session import new_run_dir
+from tagpulse.session import written
 
-
-def written(table: DataFrame, job: str) -> DataFrame:
-    """Write a table to a new shared folder and read it back.
-
-    Later steps then neither repeat its work nor depend on the executors that
-    did it. The folder stays, since the result may be read at any later time;
-    so it is packed more tightly than Spark does by default.
-    """
-    path = f"{new_run_dir(table.sparkSession, job)}/table"
-    table.write.option("compression", "zstd").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["fold", "labelled_sample", "written"]
 
 
 def fold(key: Column, folds: int) -> Column:

@@ -1,11 +1,13 @@
 """Balanced helpers equal their plain forms; graph laws hold; the sketch stays close."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators import graph as G
+from tagpulse.operators import shared_users
 from tagpulse.operators.ranking import balanced_self_pairs, global_row_number, split_group_rank
 from tagpulse.sources import tables
 
@@ -60,3 +62,15 @@ def test_approx_audience_within_tolerance(spark, data_root):
             | (F.abs(F.col("est_audience") - F.col("audience")) > F.greatest(F.lit(1.0), 0.1 * F.col("audience")))
         )
         assert bad.count() == 0
+
+
+def test_shared_counts_are_the_same_in_several_ranges_and_never_shuffle_pairs(spark, monkeypatch):
+    # Made-up memberships: user u has every tag set whose number is divisible by u.
+    rows = [(u, f"t{k:02d}") for u in range(1, 9) for k in range(40) if k % u == 0]
+    members = spark.createDataFrame(rows, "user_id long, tag_key string")
+    monkeypatch.setattr(shared_users, "ROWS_PER_TASK", 30)
+    edges = G.co_answer_edges(members)
+    expect = Counter((a, b) for u, a in rows for v, b in rows if u == v)
+    assert {(r[0], r[1]): r[2] for r in edges.collect()} == expect
+    after_counting = edges._jdf.queryExecution().sparkPlan().toString().split("FlatMapCoGroupsInArrow")
+    assert len(after_counting) == 2 and "Aggregate" not in after_counting[0]
