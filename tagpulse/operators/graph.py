@@ -205,16 +205,12 @@ def audience_overlap(requests: DataFrame, members: DataFrame) -> DataFrame:
         seed_key("source_key").alias("source_key"),
         seed_key("target_key").alias("target_key"),
     )
-    distinct_pairs = pairs.select("source_key", "target_key").distinct()
-    src_users = members.join(distinct_pairs, members.tag_key == distinct_pairs.source_key).select(
-        "source_key", "target_key", "user_id"
-    )
-    tgt_members = members.select("user_id", F.col("tag_key").alias("target_key"))
-    shared = (
-        src_users.join(tgt_members, ["user_id", "target_key"], "left_semi")
-        .groupBy("source_key", "target_key")
-        .agg(F.count("*").cast("bigint").alias("shared_users"))
-    )
+    keys = numbered_keys(members)
+    targets = pairs.select(F.col("source_key").alias("group"), F.col("target_key").alias("tag_key")).distinct().join(keys, "tag_key")
+    wanted = targets.groupBy("group").agg(F.collect_list("key_no").alias("key_nos")).withColumn("label", F.lit(None).cast("string"))
+    sources = members.join(pairs.select(F.col("source_key").alias("tag_key")).distinct(), "tag_key", "left_semi")
+    counted = count_shared(sources.select(F.col("tag_key").alias("group"), "user_id"), members, keys, wanted=wanted)
+    shared = _named(counted, keys).select(F.col("group").alias("source_key"), F.col("tag_key").alias("target_key"), F.col("users").alias("shared_users"))
     sizes = audience_sizes(members)
     s_src = sizes.select(F.col("tag_key").alias("source_key"), F.col("audience").alias("source_size"))
     s_tgt = sizes.select(F.col("tag_key").alias("target_key"), F.col("audience").alias("target_size"))
