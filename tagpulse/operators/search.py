@@ -11,7 +11,7 @@ rounded to 6 decimals before ranking so ties are stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.keys import (
@@ -24,6 +24,9 @@ from tagpulse.functions.keys import (
     request_tokens,
     terms,
 )
+from tagpulse.operators.best_matches import best_matches
+from tagpulse.operators.shared_users import numbered_keys, with_names
+from tagpulse.session import written
 
 SEARCH_HITS = 10
 
@@ -37,40 +40,15 @@ def tag_terms(keys: DataFrame) -> DataFrame:
     return tf.join(df, "term").select("tag_key", "term", "tf", "length", "df")
 
 
-BROADCAST_INDEX_ROWS = 1_000_000
-"""Largest term index that is sent to every task; a larger one is joined by term."""
-
-
 def search_tag_sets(requests: DataFrame, index: DataFrame, n_docs: int, k: int = SEARCH_HITS) -> DataFrame:
-    """Best ``k`` stored tag sets per request: ``request_id, rank, tag_key, score``.
-
-    Requests are dealt out by id first. With a broadcast index, all matches of a
-    request then meet in one task without another shuffle.
-    """
-    if index.count() <= BROADCAST_INDEX_ROWS:
-        # A fixed number: the requests are small, and would otherwise be merged into one task.
-        tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        index, requests = F.broadcast(index), requests.repartition(tasks, "request_id")
-    rq = requests.select("request_id", F.array_distinct(terms("query_text")).alias("_rt")).where(F.size("_rt") > 0)
-    rq = rq.select("request_id", F.size("_rt").alias("_n_req"), F.explode("_rt").alias("term"))
+    """Best ``k`` stored tag sets per request: ``request_id, rank, tag_key, score``."""
+    index = written(index, "terms")
+    keys = numbered_keys(index)
     idf = F.lit(1.0) + F.log(F.lit(float(n_docs)) / (F.col("df") + 1).cast("double"))
-    weight = F.sqrt(F.col("tf").cast("double")) * idf * idf
-    per = (
-        rq.join(index, "term")
-        .groupBy("request_id", "tag_key", "_n_req", "length")
-        .agg(F.count("*").alias("_matched"), F.sum(weight).alias("_w"))
-    )
-    score = F.round(
-        F.col("_matched").cast("double") / F.col("_n_req").cast("double") * F.col("_w") / F.sqrt(F.col("length").cast("double")),
-        6,
-    )
-    order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("tag_key"))
-    return (
-        per.withColumn("score", score)
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("request_id", F.col("rank").cast("int"), "tag_key", "score")
-    )
+    weight = F.sqrt(F.col("tf").cast("double")) * idf * idf / F.sqrt(F.col("length").cast("double"))
+    weighted = index.join(keys, "tag_key").select("term", "key_no", weight.alias("weight"))
+    asked = requests.select("request_id", F.array_distinct(terms("query_text")).alias("terms")).where(F.size("terms") > 0)
+    return with_names(best_matches(asked, weighted, k), keys).select("request_id", "rank", "tag_key", "score")
 
 
 def request_keys(requests: DataFrame) -> DataFrame:
