@@ -179,10 +179,14 @@ def window_members(spark: SparkSession, slots: list[int], ends: list[int], windo
     return _pairs_frame(spark, pairs, "slot_end", "window_end")
 
 
-def window_delta(slots: DataFrame, leave: DataFrame) -> DataFrame:
-    """Per batch and tag set: entering slot minus the slots leaving at that batch."""
+def window_delta(slots: DataFrame, leave: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Per batch and tag set: entering slot minus the slots leaving at that batch.
+
+    Slots of ``held`` are in the window already, so they only leave it.
+    """
     entering = slots.select("slot_end", "tag_key", F.col("in_time").alias("d_in"), F.col("missed").alias("d_miss"))
-    leaving = slots.join(F.broadcast(leave), "slot_end").select(
+    inside = slots if held is None else slots.unionByName(held)
+    leaving = inside.join(F.broadcast(leave), "slot_end").select(
         F.col("leave_batch").alias("slot_end"), "tag_key", (-F.col("in_time")).alias("d_in"), (-F.col("missed")).alias("d_miss")
     )
     return (
@@ -223,66 +227,35 @@ def final_state(base: DataFrame, lifetime: DataFrame, last_window: DataFrame, sl
 
 
 def state_history(
-    spark: SparkSession,
-    base: DataFrame,
-    lifetime: DataFrame,
-    windows: DataFrame,
-    slot_firsts: DataFrame,
-    versions: list[int],
+    spark: SparkSession, start: DataFrame, lifetime: DataFrame, window: DataFrame, versions: list[int]
 ) -> DataFrame:
     """State after every batch in ``versions`` (epoch micros, ascending).
 
-    A key appears from the first version where it is in the state (base keys
-    from the first version) and stays in every later one. Lifetime counters
-    are running sums per key; window counters are the window sums at that
-    version plus the base.
+    ``lifetime`` and ``window`` hold the changes that each batch makes. A key appears from
+    its first change (keys of ``start`` from the first version) and stays in every later
+    version. Counters are running sums of the changes; a state is repeated for the batches
+    until the next change only after they are summed, so no step holds all versions of many keys.
     """
     cal = calendar_frame(spark, versions)
-    first_v = _ts(F.lit(versions[0])) if versions else F.lit(None).cast("timestamp")
-    firsts = (
-        base.select("tag_key", first_v.alias("first_version"))
-        .unionByName(lifetime.select("tag_key", F.col("slot_end").alias("first_version")))
-        .unionByName(slot_firsts.select("tag_key", F.col("slot_end").alias("first_version")))
-        .groupBy("tag_key")
-        .agg(F.min("first_version").alias("first_version"))
-    )
-    starts = firsts.join(F.broadcast(cal.withColumnRenamed("batch_end", "first_version")), "first_version")
-    grid = starts.select(
-        "tag_key", F.explode(F.sequence(F.col("ordinal"), F.lit(len(versions) - 1))).alias("ordinal")
-    ).join(F.broadcast(cal), "ordinal").select("tag_key", F.col("batch_end").alias("version"))
     life = lifetime.select(
         "tag_key",
-        F.col("slot_end").alias("version"),
+        F.col("slot_end").alias("batch_end"),
         F.col("latency_delta").alias("total_latency_ms"),
         F.col("answered_delta").alias("answered"),
         F.col("unanswered_delta").alias("unanswered"),
     )
-    win = windows.select("tag_key", F.col("window_end").alias("version"), "window_in_time", "window_missed")
-    zero = F.lit(0).cast("bigint")
-    rows = (
-        grid.select("tag_key", "version", *[zero.alias(c) for c in STATE_FIELDS])
-        .unionByName(life, allowMissingColumns=True)
-        .unionByName(win, allowMissingColumns=True)
-        .fillna(0, subset=STATE_FIELDS)
-        .groupBy("tag_key", "version")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in STATE_FIELDS])
-    )
-    upto = Window.partitionBy("tag_key").orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lifetime_cols = ["total_latency_ms", "answered", "unanswered"]
-    running = rows.select(
-        "tag_key",
-        "version",
-        *[F.sum(c).over(upto).alias(c) for c in lifetime_cols],
-        "window_in_time",
-        "window_missed",
-    )
-    b = base.select("tag_key", *[F.col(c).alias(f"_b_{c}") for c in STATE_FIELDS])
-    out = running.join(b, "tag_key", "left")
-    return out.select(
-        "version",
-        "tag_key",
-        *[(F.col(c) + F.coalesce(F.col(f"_b_{c}"), zero)).cast("bigint").alias(c) for c in STATE_FIELDS],
+    win = window.select(
+        "tag_key", F.col("slot_end").alias("batch_end"), F.col("delta_in_time").alias("window_in_time"), F.col("delta_missed").alias("window_missed")
     )
+    changes = life.unionByName(win, allowMissingColumns=True).join(F.broadcast(cal), "batch_end").drop("batch_end")
+    changes = start.select("tag_key", *STATE_FIELDS, F.lit(0).alias("ordinal")).unionByName(changes).fillna(0, subset=STATE_FIELDS)
+    changes = changes.groupBy("tag_key", "ordinal").agg(*[F.sum(c).cast("bigint").alias(c) for c in STATE_FIELDS])
+    by_key = Window.partitionBy("tag_key").orderBy("ordinal")
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.coalesce(F.lead("ordinal").over(by_key), F.lit(len(versions))) - 1
+    states = changes.select("tag_key", "ordinal", last.alias("last"), *[F.sum(c).over(upto).cast("bigint").alias(c) for c in STATE_FIELDS])
+    after = states.select("tag_key", *STATE_FIELDS, F.explode(F.sequence("ordinal", "last")).alias("ordinal"))
+    return after.join(F.broadcast(cal), "ordinal").select(F.col("batch_end").alias("version"), "tag_key", *STATE_FIELDS)
 
 
 WINDOW_SECONDS = WINDOW_SLOTS * DAY_SECONDS

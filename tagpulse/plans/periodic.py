@@ -50,8 +50,7 @@ class HistoryWalk:
 
     def history(self) -> DataFrame:
         base = tables.prior_state(self.spark, self.data_dir)
-        firsts = self.slots().groupBy("tag_key").agg(F.min("slot_end").alias("slot_end"))
-        return W.state_history(self.spark, base, self.lifetime(), self.windows(), firsts, self.calendar)
+        return W.state_history(self.spark, base, self.lifetime(), self.window_delta(), self.calendar)
 
 
 def carry_forward_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tagpulse import DAY_SECONDS, SLA_MS
 from tagpulse.operators import walk as W
 from tagpulse.operators.posts import dedupe_posts
-from tagpulse.operators.stats import sum_states
 from tagpulse.session import new_run_dir, prepare
 from tagpulse.sources import tables
 from tagpulse.sources.ledger import FOLDERS, KINDS, SEEN_SCHEMA, PostLedger, as_questions, closing_tables, seen_posts
@@ -103,14 +102,9 @@ def apply_batches(
     new_slots = by_slot(store.read_run("slots", run_id, SLOTS_SCHEMA))
     old_slot_ends = [] if v0 is None else [s for s in store.versions("slots") if v0 - window_s * 1_000_000 < s <= v0]
     old_slots = by_slot(store.read_many("slots", old_slot_ends, SLOTS_SCHEMA))
-    held = old_slots.groupBy("tag_key").agg(
-        (-F.sum("in_time")).alias("window_in_time"), (-F.sum("missed")).alias("window_missed")
-    )
-    base = sum_states(start, held)
-    members = W.window_members(spark, old_slot_ends + versions, versions, window_s)
-    windows = W.window_sums(old_slots.unionByName(new_slots), members)
-    firsts = new_slots.groupBy("tag_key").agg(F.min("slot_end").alias("slot_end"))
-    history = W.state_history(spark, base, lifetime, windows, firsts, versions)
+    leaving = W.leave_batches(spark, old_slot_ends + versions, versions, window_s)
+    window = W.window_delta(new_slots, leaving, old_slots)
+    history = W.state_history(spark, start, lifetime, window, versions)
 
     answered = walk.where(F.col("answered_batch").isNotNull()).select("question_id", _us("answered_batch").alias(VERSION_COLUMN))
     stats = history.select("tag_key", *STATE_FIELDS, _us("version").alias(VERSION_COLUMN))
