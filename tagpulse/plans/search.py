@@ -9,7 +9,7 @@ from tagpulse.operators import graph as G
 from tagpulse.operators import search as Q
 from tagpulse.operators import stats as S
 from tagpulse.plans.audience import saved_members
-from tagpulse.session import prepare
+from tagpulse.session import prepare, written
 from tagpulse.sources import tables
 from tagpulse.sources.vocabulary import clean_vocabulary
 
@@ -100,7 +100,8 @@ def folded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search, take the best hit, and suggest up to six alternatives with overlap and chances."""
     prepare(spark)
-    seeds = _hits(spark, data_dir, k=1).select("request_id", F.col("tag_key").alias("seed_key"))
+    # Saved, since several steps below read the seeds and would each search again.
+    seeds = written(_hits(spark, data_dir, k=1).select("request_id", F.col("tag_key").alias("seed_key")), "seeds")
     members = saved_members(spark, data_dir)
     recs = G.alternatives(seeds, members)
     prob = S.answer_probability(tables.prior_state(spark, data_dir))
