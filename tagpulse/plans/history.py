@@ -11,7 +11,7 @@ from tagpulse.operators import percentiles
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
-from tagpulse.session import new_run_dir, prepare
+from tagpulse.session import new_run_dir, prepare, written
 from tagpulse.sources import tables
 from tagpulse.sources.forum_export import normalize_export
 from tagpulse.sources.post_log import format_post_line, write_post_log_text
@@ -52,7 +52,7 @@ def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_questions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write valid questions that nobody answered as lines of the post log, for later retries; return them."""
     posts = _posts(spark, data_dir)
-    pending = R.pending_questions(posts, R.question_responses(posts))
+    pending = written(R.pending_questions(posts, R.question_responses(posts)), "pending")
     lines = format_post_line(pending.withColumn("parent_id", F.lit(None).cast("bigint")))
     write_post_log_text(lines, out or f"{new_run_dir(spark, 'pending_questions')}/lines")
     return pending
