@@ -8,7 +8,7 @@ A valid answer has type 1, a creation time and a parent id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.keys import tag_key
@@ -40,11 +40,14 @@ def invalid_posts(posts: DataFrame) -> DataFrame:
 
 
 def earliest_copy(rows: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """One row per ``key``: the values of ``columns`` from the row with the smallest ``order``."""
-    picked = F.min_by(F.struct(*columns), F.col(order)).alias("_c")
-    return rows.groupBy(key).agg(picked, F.min(order).alias(order)).select(
-        key, *[F.col(f"_c.{c}").alias(c) for c in columns], order
-    )
+    """One row per ``key``: the values of ``columns`` from the row with the smallest ``order``.
+
+    Few rows are copies, so rows are sorted only once they are spread by ``key``: a task
+    that reads a large file holds none of them back, and columns that nobody uses are not sent.
+    """
+    copies = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
+    first = rows.withColumn("_earlier", F.lag(F.lit(True)).over(copies)).where(F.col("_earlier").isNull())
+    return first.select(key, *columns, order)
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
@@ -54,7 +57,12 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
 
 def valid_questions(posts: DataFrame) -> DataFrame:
     """``question_id, tag_key, asked_at, tags, user_id, first_batch``: one row per valid question."""
-    q = dedupe_posts(posts).where(is_valid_question())
+    return questions_among(dedupe_posts(posts))
+
+
+def questions_among(firsts: DataFrame) -> DataFrame:
+    """``valid_questions`` of posts that have one row per ``post_id`` already."""
+    q = firsts.where(is_valid_question())
     return q.select(
         F.col("post_id").alias("question_id"),
         tag_key("tags").alias("tag_key"),
@@ -67,7 +75,12 @@ def valid_questions(posts: DataFrame) -> DataFrame:
 
 def valid_answers(posts: DataFrame) -> DataFrame:
     """``answer_id, parent_id, answered_at, user_id, first_batch``: one row per valid answer."""
-    a = dedupe_posts(posts).where(is_valid_answer())
+    return answers_among(dedupe_posts(posts))
+
+
+def answers_among(firsts: DataFrame) -> DataFrame:
+    """``valid_answers`` of posts that have one row per ``post_id`` already."""
+    a = firsts.where(is_valid_answer())
     return a.select(
         F.col("post_id").alias("answer_id"),
         "parent_id",
