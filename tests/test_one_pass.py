@@ -3,6 +3,8 @@
 import os
 
 from tagpulse.operators import posts as P
+from tagpulse.operators.graph import answerer_memberships
+from tagpulse.operators.shared_users import packed
 from tagpulse.sources import tables
 
 
@@ -13,3 +15,15 @@ def plan_of(df) -> str:
 def test_readers_do_not_sort_posts_before_they_are_spread(spark, data_root):
     posts = tables.posts(spark, os.path.join(data_root, "odd"))
     assert "SortAggregate" not in plan_of(P.dedupe_posts(posts))
+
+
+def test_memberships_scan_the_posts_once(spark, data_root):
+    plan = plan_of(answerer_memberships(tables.posts(spark, os.path.join(data_root, "odd"))))
+    assert plan.count("FileScan") == 1
+
+
+def test_rows_for_many_tasks_travel_packed(spark):
+    rows = spark.range(0, 10_000, 1, 2).selectExpr("id as user_id", "cast(id % 3 as int) as part")
+    tables_of_part = packed(rows, "part").groupBy("part").count().collect()
+    assert sorted(row.part for row in tables_of_part) == [0, 1, 2]
+    assert all(row["count"] <= 2 for row in tables_of_part)
