@@ -27,8 +27,8 @@ def first_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def responses_from(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Join questions to their first answer; every question is kept."""
+def responses_from(questions: DataFrame, answers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Join questions to their first answer; every question is kept. ``carry`` names further question columns to keep."""
     fa = first_answers(answers).select(
         F.col("parent_id").alias("question_id"),
         F.col("answer_id").alias("first_answer_id"),
@@ -42,6 +42,7 @@ def responses_from(questions: DataFrame, answers: DataFrame) -> DataFrame:
         "answered_at",
         latency_ms("asked_at", "answered_at").alias("latency_ms"),
         F.col("first_answer_id").isNotNull().alias("is_answered"),
+        *carry,
     )
 
 

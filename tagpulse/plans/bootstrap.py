@@ -12,7 +12,7 @@ One run writes, under fresh folders of a ``StateStore``:
   post-log reader.
 
 Everything is committed after all files are written. The history's responses
-are checkpointed once because several outputs read them.
+are written once because several outputs read them.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
 from tagpulse.operators.walk import batch_calendar
-from tagpulse.session import new_run_dir, prepare
+from tagpulse.session import new_run_dir, prepare, written
 from tagpulse.sources import tables
-from tagpulse.sources.ledger import FOLDERS, closing_tables, seen_posts
+from tagpulse.sources.ledger import FOLDERS, SEEN_SCHEMA, as_questions, closing_tables, seen_posts
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
 from tagpulse.sources.tables import STATE_FIELDS
 from tagpulse.plans.update import STATS_SCHEMA, write_pending
@@ -44,33 +44,39 @@ def run_bootstrap(spark: SparkSession, posts: DataFrame, store: StateStore) -> i
     """Write quarantine, statistics, profiles and pending text for the history; return its version."""
     calendar = batch_calendar(posts)
     version = calendar[-1] if calendar else 0
-    responses = R.question_responses(posts).checkpoint(eager=True)
+    v = F.lit(version).cast("long").alias(VERSION_COLUMN)
+    run_id = store.new_run_id()
+    # The ledger has one row per post, so all that follows reads it instead of the history.
+    seen = seen_posts(P.dedupe_posts(posts)).withColumn("first_batch", F.timestamp_micros(VERSION_COLUMN)).withColumn(VERSION_COLUMN, v)
+    store.write("seen", seen, run_id, FOLDERS["seen"])
+    seen = store.read_run("seen", run_id, f"{SEEN_SCHEMA}, first_batch timestamp", f", {FOLDERS['seen']} bigint")
+    answers = seen.where("parent_id is not null").select(
+        F.col("post_id").alias("answer_id"), "parent_id", F.col("created_at").alias("answered_at"), "user_id"
+    )
+    responses = R.responses_from(as_questions(seen), answers, ("user_id", "first_batch"))
+    responses = written(responses.drop("first_answer_id", "answered_at"), "responses")
 
     new_stats = S.tag_stats(responses)
     old_stats = _latest(store, "stats", STATS_SCHEMA)
     stats = new_stats if old_stats is None else S.upsert_stats(old_stats, new_stats)
 
-    new_profiles = G.answerer_profiles(G.answerer_memberships(posts))
+    writer = F.when(F.col("parent_id").isNotNull(), F.col("user_id")).alias("user_id")
+    threads = seen.select(F.coalesce("parent_id", "post_id").alias("thread"), F.col("tag_key").alias("asked"), writer)
+    new_profiles = G.answerer_profiles(G.thread_memberships(threads))
     old_profiles = _latest(store, "profiles", PROFILES_SCHEMA)
     profiles = new_profiles
     if old_profiles is not None:
         profiles = old_profiles.join(new_profiles.select("user_id"), "user_id", "left_anti").unionByName(new_profiles)
 
-    run_id = store.new_run_id()
-    v = F.lit(version).cast("long").alias(VERSION_COLUMN)
-    firsts = P.dedupe_posts(posts)
-    seen = seen_posts(firsts).withColumn(VERSION_COLUMN, v)
     outputs = {
         "quarantine": P.invalid_posts(posts).select("*", v),
         "stats": stats.select("tag_key", *STATE_FIELDS, v),
         "profiles": profiles.select("user_id", "tag_keys", "n_tag_keys", v),
-        "seen": seen,
-        **closing_tables(seen, responses.where("is_answered").select("question_id", v)),
+        **closing_tables(seen.drop("first_batch"), responses.where("is_answered").select("question_id", v)),
     }
-    waiting = responses.where(~F.col("is_answered")).select("question_id", "tag_key", "asked_at")
-    waiting = waiting.join(firsts.select(F.col("post_id").alias("question_id"), "user_id", F.col("batch_end").alias("first_batch")), "question_id")
+    waiting = responses.where(~F.col("is_answered")).select("question_id", "tag_key", "asked_at", "user_id", "first_batch")
     store.write_all(outputs, run_id, lambda: write_pending(store, waiting.withColumn(VERSION_COLUMN, v), run_id), **FOLDERS)
-    store.commit([(kind, version) for kind in (*outputs, "pending_text")], run_id)
+    store.commit([(kind, version) for kind in ("seen", *outputs, "pending_text")], run_id)
     return version
 
 

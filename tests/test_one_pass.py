@@ -1,17 +1,26 @@
 """Jobs read and spread a post history once, and hold little of it in one task."""
 
 import os
+import tempfile
 
 from tagpulse.operators import posts as P
 from tagpulse.operators.graph import answerer_memberships
 from tagpulse.operators.shared_users import packed
+from tagpulse.plans.bootstrap import run_bootstrap
 from tagpulse.sources import tables
+from tagpulse.sources.store import StateStore
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_passes(monkeypatch) -> list:
+    passes, first_copies = [], P.earliest_copy
+    monkeypatch.setattr(P, "earliest_copy", lambda *args: passes.append(1) or first_copies(*args))
+    return passes
+
+
 def test_readers_do_not_sort_posts_before_they_are_spread(spark, data_root):
     posts = tables.posts(spark, os.path.join(data_root, "odd"))
     assert "SortAggregate" not in plan_of(P.dedupe_posts(posts))
@@ -27,3 +36,10 @@ def test_rows_for_many_tasks_travel_packed(spark):
     tables_of_part = packed(rows, "part").groupBy("part").count().collect()
     assert sorted(row.part for row in tables_of_part) == [0, 1, 2]
     assert all(row["count"] <= 2 for row in tables_of_part)
+
+
+def test_bootstrap_picks_first_copies_once(spark, data_root, monkeypatch):
+    passes = count_passes(monkeypatch)
+    store = StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state")
+    run_bootstrap(spark, tables.posts(spark, os.path.join(data_root, "odd")), store)
+    assert len(passes) == 1
