@@ -87,7 +87,7 @@ class StateStore:
         A large version is split over several tasks and files.
         """
         by = [VERSION_COLUMN, *parts]
-        rows.hint("rebalance", *map(F.col, by)).write.mode("overwrite").partitionBy(*by).parquet(self.run_path(kind, run_id))
+        rows.hint("rebalance", *map(F.col, by)).write.mode("overwrite").option("compression", "zstd").partitionBy(*by).parquet(self.run_path(kind, run_id))
 
     def write_all(self, tables: dict[str, DataFrame], run_id: str, *others: Callable[[], None], **parts: str) -> None:
         """Write tables of several kinds, and do ``others``, at the same time; ``parts`` names a further folder column for some kinds."""
