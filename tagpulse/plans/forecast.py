@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse import SLA_MS
-from tagpulse.operators.posts import valid_answers, valid_questions
+from tagpulse.operators.posts import answers_among, dedupe_posts, questions_among
 from tagpulse.operators.responses import responses_from
-from tagpulse.session import new_run_dir, prepare
+from tagpulse.session import new_run_dir, prepare, written
 from tagpulse.sources import tables
 
 TAG_SLOTS = 2**16
@@ -30,9 +30,9 @@ FORECAST_DAYS = 6
 
 
 def _in_time(questions: DataFrame, answers: DataFrame, sla_ms: int) -> DataFrame:
-    found = responses_from(questions, answers).select("question_id", F.coalesce(F.col("latency_ms") <= sla_ms, F.lit(False)).alias("in_time"))
     single = F.array_distinct(F.array_remove(F.array_compact("tags"), "")).alias("single_tags")
-    return questions.select("question_id", "tag_key", single).join(found, "question_id")
+    in_time = F.coalesce(F.col("latency_ms") <= sla_ms, F.lit(False)).alias("in_time")
+    return responses_from(questions, answers, ("tags",)).select("question_id", "tag_key", single, in_time)
 
 
 def learn_chances(labelled: DataFrame) -> PipelineModel | None:
@@ -40,6 +40,7 @@ def learn_chances(labelled: DataFrame) -> PipelineModel | None:
     counted = labelled.groupBy("tag_key", F.col("in_time").cast("double").alias("label")).agg(
         F.first("single_tags").alias("single_tags"), F.count("*").cast("double").alias("questions")
     )
+    counted = written(counted, "forecast")
     total = counted.agg(F.sum("questions")).first()[0]
     if not total:
         return None
@@ -50,8 +51,9 @@ def learn_chances(labelled: DataFrame) -> PipelineModel | None:
 
 def forecast_answer_chance(spark: SparkSession, data_dir: str, sla_ms: int = SLA_MS) -> DataFrame:
     """Learn from questions before the last days, save the model, and forecast each question since."""
-    posts = tables.posts(prepare(spark), data_dir)
-    questions, answers = valid_questions(posts), valid_answers(posts)
+    # Written once, since the cut, the training and the forecast read the posts in turn.
+    firsts = written(dedupe_posts(tables.posts(prepare(spark), data_dir)), "forecast")
+    questions, answers = questions_among(firsts), answers_among(firsts)
     last_day = F.date_trunc("day", F.max("asked_at"))
     cut = F.lit(questions.agg(last_day - F.make_dt_interval(F.lit(FORECAST_DAYS))).first()[0]).cast("timestamp")
     model = learn_chances(_in_time(questions.where(F.col("asked_at") < cut), answers.where(F.col("answered_at") < cut), sla_ms))

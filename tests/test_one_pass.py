@@ -6,6 +6,7 @@ import tempfile
 from tagpulse.operators import posts as P
 from tagpulse.operators.graph import answerer_memberships
 from tagpulse.operators.shared_users import packed
+from tagpulse.plans import forecast
 from tagpulse.plans.bootstrap import run_bootstrap
 from tagpulse.sources import tables
 from tagpulse.sources.store import StateStore
@@ -43,3 +44,9 @@ def test_bootstrap_picks_first_copies_once(spark, data_root, monkeypatch):
     store = StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state")
     run_bootstrap(spark, tables.posts(spark, os.path.join(data_root, "odd")), store)
     assert len(passes) == 1
+
+
+def test_forecast_picks_first_copies_once(spark, data_root, monkeypatch):
+    passes = count_passes(monkeypatch)
+    assert forecast.forecast_answer_chance(spark, os.path.join(data_root, "odd")).count() > 0
+    assert len(passes) == 1
