@@ -120,6 +120,9 @@ def export_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_times_of_export(export: DataFrame) -> DataFrame:
     """Whether fast answers are good ones: time to the first and to the accepted answer per tag set."""
+    # Text files are parsed once, and the bodies of posts are left behind.
+    fields = ("id", "post_type_id", "accepted_answer_id", "parent_id", "creation_date", "owner_user_id", "tags")
+    export = written(export.select(*fields), "export")
     posts = _export_posts(export)
     accepted = export.where("accepted_answer_id <> 0").select(F.col("id").alias("question_id"), F.col("accepted_answer_id").alias("answer_id"))
     return R.accepted_answer_times(P.valid_questions(posts), P.valid_answers(posts), accepted.distinct())

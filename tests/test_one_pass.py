@@ -8,6 +8,7 @@ from tagpulse.operators.graph import answerer_memberships
 from tagpulse.operators.shared_users import packed
 from tagpulse.plans import forecast
 from tagpulse.plans.bootstrap import run_bootstrap
+from tagpulse.plans.history import accepted_times_of_export
 from tagpulse.sources import tables
 from tagpulse.sources.store import StateStore
 
@@ -50,3 +51,8 @@ def test_forecast_picks_first_copies_once(spark, data_root, monkeypatch):
     passes = count_passes(monkeypatch)
     assert forecast.forecast_answer_chance(spark, os.path.join(data_root, "odd")).count() > 0
     assert len(passes) == 1
+
+
+def test_an_export_is_not_parsed_for_each_step(spark, data_root):
+    export = tables.forum_export(spark, os.path.join(data_root, "odd"))
+    assert not set(accepted_times_of_export(export).inputFiles()) & set(export.inputFiles())
