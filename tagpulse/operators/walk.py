@@ -33,10 +33,15 @@ from tagpulse.sources.tables import STATE_FIELDS
 _US = 1_000_000
 
 
+def batch_sizes(posts: DataFrame) -> dict[int, int]:
+    """Rows of each batch by its end in epoch microseconds, ascending (one small row per batch)."""
+    rows = posts.groupBy(F.unix_micros("batch_end").alias("b")).agg(F.count("*").alias("n")).where(F.col("b").isNotNull()).collect()
+    return dict(sorted((int(r["b"]), int(r["n"])) for r in rows))
+
+
 def batch_calendar(posts: DataFrame) -> list[int]:
-    """Distinct batch ends as sorted epoch microseconds (one small row per batch)."""
-    rows = posts.select(F.unix_micros("batch_end").alias("b")).where(F.col("b").isNotNull()).distinct().collect()
-    return sorted(int(r["b"]) for r in rows)
+    """Distinct batch ends as sorted epoch microseconds."""
+    return list(batch_sizes(posts))
 
 
 def _ts(us: Column) -> Column:

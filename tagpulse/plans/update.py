@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tagpulse import DAY_SECONDS, SLA_MS
 from tagpulse.operators import walk as W
 from tagpulse.operators.posts import dedupe_posts
-from tagpulse.session import new_run_dir, prepare
+from tagpulse.session import new_run_dir, prepare, small_tasks
 from tagpulse.sources import tables
 from tagpulse.sources.ledger import FOLDERS, KINDS, SEEN_SCHEMA, PostLedger, as_questions, closing_tables, seen_posts
 from tagpulse.sources.post_log import pending_lines, read_pending_lines, write_post_log_text
@@ -57,11 +57,28 @@ def apply_batches(
     left by the batch before this run are read back, and those open after each
     batch of it are written.
     """
-    calendar = W.batch_calendar(posts)
-    v0 = store.latest_before("stats", calendar[0]) if calendar else None
-    versions = [b for b in calendar if v0 is None or b > v0]
-    if not versions:
-        return []
+    sizes = W.batch_sizes(posts)
+    v0 = store.latest_before("stats", min(sizes)) if sizes else None
+    versions = [b for b in sizes if v0 is None or b > v0]
+    if versions:
+        with small_tasks(spark, sum(sizes.values())):
+            _write_versions(spark, posts, store, prior_state, v0, versions, window_s, period_s, sla_ms, pending_text)
+    return versions
+
+
+def _write_versions(
+    spark: SparkSession,
+    posts: DataFrame,
+    store: StateStore,
+    prior_state: DataFrame,
+    v0: int | None,
+    versions: list[int],
+    window_s: int,
+    period_s: int,
+    sla_ms: int,
+    pending_text: bool,
+) -> None:
+    """Write and commit ``versions``, which follow the stored version ``v0`` (None: ``prior_state``)."""
     run_id = store.new_run_id()
 
     # Posts first seen in this run decide their own validity; for older ids the ledger does.
@@ -114,7 +131,6 @@ def apply_batches(
         texts.append(lambda: write_pending(store, open_after_each(spark, walk, versions), run_id))
     store.write_all({"stats": stats, **closing_tables(fresh, answered)}, run_id, *texts, **FOLDERS)
     store.commit([(kind, v) for v in versions for kind in kinds], run_id)
-    return versions
 
 
 def open_after_each(spark: SparkSession, walk: DataFrame, versions: list[int]) -> DataFrame:

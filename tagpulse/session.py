@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,31 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROWS_PER_TASK = 400_000
+BYTES_PER_TASK = "16m"
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Spread work on so many rows that the memory of one task does not grow with them.
+
+    A session's number of shuffle partitions is fixed, so its tasks would sort ever
+    larger shares, and spill them. Applies to what runs inside the block; the session's own
+    settings come back afterwards.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    # Small partitions are merged again, by default up to 64 MB, which unpack to a gigabyte when sorted.
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 

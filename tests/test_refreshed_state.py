@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tagpulse import session
 from tagpulse.plans import forecast, profiles, reconcile
 from tagpulse.plans.bootstrap import PROFILES_SCHEMA
 from tagpulse.plans.update import STATS_SCHEMA, apply_batches
@@ -54,6 +55,20 @@ def test_the_periodic_job_goes_on_from_corrected_statistics(spark):
     assert (after["total_latency_ms"], after["answered"], after["unanswered"]) == (180_000, 1, 0)
 
 
+def test_more_posts_are_spread_over_more_tasks(spark, monkeypatch):
+    setting, write, found = "spark.sql.shuffle.partitions", StateStore.write, []
+    monkeypatch.setattr(StateStore, "write", lambda *args: (found.append(int(spark.conf.get(setting))), write(*args)))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    usual, posts, prior = int(spark.conf.get(setting)), _posts(spark, [(i, 0, 0, i, ["a"], 5, 1) for i in range(1, 31)]), spark.createDataFrame([], STATS_SCHEMA)
+    store = _store(spark)
+    jobs = [lambda: apply_batches(spark, posts, store, prior)]
+    for job in jobs:
+        found.clear()
+        job()
+        assert usual < 15 and set(found) == {15}
+        assert int(spark.conf.get(setting)) == usual
+
+
 def _log_loss(rows, chance):
     p = F.greatest(F.lit(0.001), F.least(F.lit(0.999), chance))
     return rows.agg(F.avg(-F.log(F.when(F.col("in_time"), p).otherwise(1 - p)))).first()[0]
