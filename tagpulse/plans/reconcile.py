@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
+from tagpulse.operators.walk import batch_sizes
 from tagpulse.plans.update import STATS_SCHEMA, apply_batches
-from tagpulse.session import new_run_dir, prepare
+from tagpulse.session import new_run_dir, prepare, small_tasks
 from tagpulse.sources import tables
 from tagpulse.sources.ledger import FOLDERS, PostLedger, id_range
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
@@ -31,16 +32,8 @@ def drift(stored: DataFrame, correct: DataFrame) -> DataFrame:
     return both.where(" or ".join(f"stored_{name} <> correct_{name}" for name in LIFETIME.values())).select("tag_key", *pairs)
 
 
-def reconcile(posts: DataFrame, store: StateStore, prior_state: DataFrame) -> DataFrame | None:
-    """Save corrected statistics right after the latest version; return what differed (None without a version).
-
-    ``posts`` is the history since ``prior_state``. Window counters stay as they
-    are. Questions that turn out to be answered are closed in the ledger too, so
-    a later answer doesn't count them again.
-    """
-    last = store.latest("stats")
-    if last is None:
-        return None
+def _write_corrected(posts: DataFrame, store: StateStore, prior_state: DataFrame, last: int) -> DataFrame:
+    """Write and commit the version after ``last``; return the statistics of ``last``."""
     responses = R.question_responses(posts).checkpoint(eager=True)
     stored = store.read("stats", last, STATS_SCHEMA).drop(VERSION_COLUMN)
     lifetime = S.merge_stats(prior_state, S.tag_stats(responses)).select("tag_key", *LIFETIME)
@@ -55,6 +48,21 @@ def reconcile(posts: DataFrame, store: StateStore, prior_state: DataFrame) -> Da
     }
     store.write_all(outputs, run_id, answered=FOLDERS["answered"])
     store.commit([(kind, last + 1) for kind in outputs], run_id)
+    return stored
+
+
+def reconcile(posts: DataFrame, store: StateStore, prior_state: DataFrame) -> DataFrame | None:
+    """Save corrected statistics right after the latest version; return what differed (None without a version).
+
+    ``posts`` is the history since ``prior_state``. Window counters stay as they
+    are. Questions that turn out to be answered are closed in the ledger too, so
+    a later answer doesn't count them again.
+    """
+    last = store.latest("stats")
+    if last is None:
+        return None
+    with small_tasks(store.spark, sum(batch_sizes(posts).values())):
+        stored = _write_corrected(posts, store, prior_state, last)
     return drift(stored, store.read("stats", last + 1, STATS_SCHEMA))
 
 
