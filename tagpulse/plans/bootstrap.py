@@ -24,8 +24,8 @@ from tagpulse.operators import graph as G
 from tagpulse.operators import posts as P
 from tagpulse.operators import responses as R
 from tagpulse.operators import stats as S
-from tagpulse.operators.walk import batch_calendar
-from tagpulse.session import new_run_dir, prepare, written
+from tagpulse.operators.walk import batch_calendar, batch_sizes
+from tagpulse.session import new_run_dir, prepare, small_tasks, written
 from tagpulse.sources import tables
 from tagpulse.sources.ledger import FOLDERS, SEEN_SCHEMA, as_questions, closing_tables, seen_posts
 from tagpulse.sources.store import VERSION_COLUMN, StateStore
@@ -42,8 +42,14 @@ def _latest(store: StateStore, kind: str, schema: str) -> DataFrame | None:
 
 def run_bootstrap(spark: SparkSession, posts: DataFrame, store: StateStore) -> int:
     """Write quarantine, statistics, profiles and pending text for the history; return its version."""
-    calendar = batch_calendar(posts)
-    version = calendar[-1] if calendar else 0
+    sizes = batch_sizes(posts)
+    version = max(sizes, default=0)
+    with small_tasks(spark, sum(sizes.values())):
+        _write_history(posts, store, version)
+    return version
+
+
+def _write_history(posts: DataFrame, store: StateStore, version: int) -> None:
     v = F.lit(version).cast("long").alias(VERSION_COLUMN)
     run_id = store.new_run_id()
     # The ledger has one row per post, so all that follows reads it instead of the history.
@@ -77,7 +83,6 @@ def run_bootstrap(spark: SparkSession, posts: DataFrame, store: StateStore) -> i
     waiting = responses.where(~F.col("is_answered")).select("question_id", "tag_key", "asked_at", "user_id", "first_batch")
     store.write_all(outputs, run_id, lambda: write_pending(store, waiting.withColumn(VERSION_COLUMN, v), run_id), **FOLDERS)
     store.commit([(kind, version) for kind in ("seen", *outputs, "pending_text")], run_id)
-    return version
 
 
 def _fresh(spark: SparkSession, data_dir: str, job: str) -> tuple[StateStore, DataFrame]:

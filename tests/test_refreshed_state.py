@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import session
 from tagpulse.plans import forecast, profiles, reconcile
-from tagpulse.plans.bootstrap import PROFILES_SCHEMA
+from tagpulse.plans.bootstrap import PROFILES_SCHEMA, run_bootstrap
 from tagpulse.plans.update import STATS_SCHEMA, apply_batches
 from tagpulse.sources.store import StateStore
 from tagpulse.streaming.jobs import POSTS_SCHEMA
@@ -61,7 +61,7 @@ def test_more_posts_are_spread_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
     usual, posts, prior = int(spark.conf.get(setting)), _posts(spark, [(i, 0, 0, i, ["a"], 5, 1) for i in range(1, 31)]), spark.createDataFrame([], STATS_SCHEMA)
     store = _store(spark)
-    jobs = [lambda: apply_batches(spark, posts, store, prior), lambda: reconcile.reconcile(posts, store, prior)]
+    jobs = [lambda: apply_batches(spark, posts, store, prior), lambda: reconcile.reconcile(posts, store, prior), lambda: run_bootstrap(spark, posts, _store(spark))]
     for job in jobs:
         found.clear()
         job()
