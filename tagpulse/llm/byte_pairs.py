@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOK_AHEAD = 4
 """A pre-token is settled when it ends this many characters before its chunk does."""
 
+AFTER_CHUNKS = 2**31 - 1
+"""Sorts the rows that share a text behind its chunks."""
+
 CACHED_PIECES = 200_000
 """Distinct pre-tokens a worker remembers before it starts afresh."""
 
@@ -143,20 +147,37 @@ def join_chunks(text: str, chunks: list[tuple[int, int, np.ndarray]]) -> np.ndar
     return settled[1:]
 
 
+def encode_chunks(chunks: list[dict], chunk_chars: int, ids: PieceIds) -> tuple[str, bytes]:
+    """A whole text and its ids, from its chunks in order."""
+    text = "".join(chunk["piece"][:chunk_chars] for chunk in chunks)
+    placed = []
+    for number, chunk in enumerate(chunks):
+        start = number * chunk_chars
+        ends = start + np.cumsum(np.frombuffer(zlib.decompress(chunk["lengths"]), "<u4"), dtype=np.int64)
+        placed.append((start, start + len(chunk["piece"]), ends))
+    return text, encode_pieces(text, join_chunks(text, placed).tolist(), ids)
+
+
 def distinct_chunks(keyed: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Overlapping chunks of each distinct text, however many rows share its ``row_key``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
         for batch in small_batches(batches, 1):
-            row = batch.to_pylist()[0]
-            text, key = row["text"], row["row_key"]
+            key = batch.column("row_key")[0].as_py()
+            if key in done:
+                continue
+            done.add(key)
+            text = batch.column("text")[0].as_py()
             for number, start in enumerate(range(0, len(text), chunk_chars)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key]), pa.array([number], pa.int32()), pa.array([text[start : start + chunk_chars + overlap]])],
                     names=["row_key", "chunk", "piece"],
                 )
 
-    return keyed.select("row_key", "text").dropDuplicates(["row_key"]).mapInArrow(cut, "row_key string, chunk int, piece string")
+    # A task cuts a text once; what several tasks have cut is dropped where the chunks are spread.
+    chunks = keyed.select("row_key", "text").mapInArrow(cut, "row_key string, chunk int, piece string")
+    return chunks.dropDuplicates(["row_key", "chunk"])
 
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
@@ -185,31 +206,33 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, chunk_chars
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 16):
-            ends = [piece_ends(text).astype("<i8").tobytes() for text in batch.column("piece").to_pylist()]
-            yield with_columns(batch, {"ends": pa.array(ends, pa.binary())})
+            lengths = [np.diff(piece_ends(text), prepend=0).astype("<u4") for text in batch.column("piece").to_pylist()]
+            yield with_columns(batch, {"lengths": pa.array([zlib.compress(found.tobytes(), 1) for found in lengths], pa.binary())})
 
-    def join(table: pa.Table) -> pa.Table:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = piece_ids(ranks.value)
-        rows = sorted(table.to_pylist(), key=lambda row: row["chunk"])
-        text = "".join(row["piece"][:chunk_chars] for row in rows)
-        chunks = []
-        for row in rows:
-            start = row["chunk"] * chunk_chars
-            chunks.append((start, start + len(row["piece"]), np.frombuffer(row["ends"], "<i8") + start))
-        found = encode_pieces(text, join_chunks(text, chunks).tolist(), ids)
-        return pa.table({"row_key": [rows[0]["row_key"]], "ids": pa.array([found], pa.binary())})
-
-    # Equal long texts share a key, are encoded once and rejoin all their rows.
-    keyed = docs.filter(is_long).select(F.struct("*").alias("row"), F.sha2("text", 256).alias("row_key"))
-    long_ids = (
-        distinct_chunks(keyed.select("row_key", "row.text"), chunk_chars, overlap)
-        .repartition("row_key", "chunk")
-        .mapInArrow(split, "row_key string, chunk int, piece string, ends binary")
-        .groupBy("row_key")
-        .applyInArrow(join, "row_key string, ids binary")
-    )
-    long = keyed.join(long_ids, "row_key").select("row.*", "ids")
-    return short.unionByName(long)
+        key, chunks, text, found = None, [], None, None
+        for batch in small_batches(batches, 64):
+            for at, row in enumerate(batch.select(["row_key", "chunk", "piece", "lengths"]).to_pylist()):
+                if row["row_key"] != key:
+                    key, chunks, text = row["row_key"], [], None
+                if row["chunk"] != AFTER_CHUNKS:
+                    chunks.append(row)
+                    continue
+                if text is None:
+                    text, found = encode_chunks(chunks, chunk_chars, ids)
+                    chunks = []
+                document = pa.RecordBatch.from_struct_array(batch.column("row").slice(at, 1))
+                yield with_columns(document, {"text": pa.array([text]), "ids": pa.array([found], pa.binary())})
+
+    # Chunks of a text come first, then all rows that have it; so neither texts nor ids travel once more.
+    long, row_key = docs.filter(is_long), F.sha2("text", 256).alias("row_key")
+    chunks = distinct_chunks(long.select(row_key, "text"), chunk_chars, overlap)
+    chunks = chunks.mapInArrow(split, "row_key string, chunk int, piece string, lengths binary")
+    others = [F.lit(None).cast("string").alias(name) if name == "text" else F.col(name) for name in docs.columns]
+    rows = long.select(row_key, F.lit(AFTER_CHUNKS).alias("chunk"), F.struct(*others).alias("row"))
+    together = chunks.unionByName(rows, allowMissingColumns=True).repartition("row_key").sortWithinPartitions("row_key", "chunk")
+    return short.unionByName(together.mapInArrow(join, schema))
 
 
 def encode_in_one_call(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:

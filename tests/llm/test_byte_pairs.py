@@ -41,6 +41,12 @@ def test_copies_of_a_long_text_are_cut_once(make_docs):
     assert all(np.frombuffer(row.ids, "<u4").tolist() == expected(row.text) for row in rows)
 
 
+def test_long_texts_travel_only_as_chunks(make_docs, capsys):
+    encode_documents(make_docs(["a b " * 50]), chunk_chars=64, overlap=16).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Exchange") == 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     encoded = encode_documents(odd_docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), chunk_chars=500)
     assert encoded.columns == [*odd_docs.columns, "ids"]
